@@ -63,3 +63,33 @@ def parse_body(value: bytes | None) -> tuple[int | None, str | None]:
     else:
         action = _compact(raw_action)
     return ident, action
+
+
+_CODE_CHARS = set("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789")
+
+
+def body_shape(value: bytes | None) -> str:
+    kind, parsed = decode_body(value)
+    if kind == "null_body":
+        return "null"
+    if kind == "unparseable":
+        return "unparseable"
+    if isinstance(parsed, _Members):
+        return ",".join(sorted({k for k, _ in parsed}))
+    return "not_object"
+
+
+def rejection_reason(value: bytes | None) -> str | None:
+    kind, parsed = decode_body(value)
+    if kind == "null_body":
+        return "null_body"
+    if kind != "json" or not isinstance(parsed, _Members):
+        return "not_json"
+    ident, _ = parse_body(value)
+    if ident is None:
+        return "bad_id"
+    _, raw_action = last_member(parsed, "action")
+    if not (isinstance(raw_action, str) and len(raw_action) == 20
+            and set(raw_action) <= _CODE_CHARS):
+        return "bad_action"
+    return None
