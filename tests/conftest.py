@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from tidemark.session import build_session
 
 
+# Python renders collected timestamps in the process zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 

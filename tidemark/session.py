@@ -33,18 +33,20 @@ def build_session(app_name: str = "tidemark", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for checkpoints and job outputs.
 
-    Streaming checkpoints, output tables and lineage cuts live below it, so
-    that any executor (and a restarted driver) can reach them. The folder
-    is never guessed: a session without the setting is an error.
+    It is the folder named by ``spark.checkpoint.dir`` (read from the
+    session, or from the context's checkpoint folder), so that any executor
+    and a restarted driver can reach it. Lineage cuts with ``checkpoint()``
+    use the same folder. A session without it falls back to a folder below
+    the session's warehouse location.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at shared storage")
+        path = spark.conf.get("spark.sql.warehouse.dir") + "/_tidemark"
+        spark.sparkContext.setCheckpointDir(path + "/lineage")
     return path.rstrip("/")
 
 
