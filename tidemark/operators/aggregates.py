@@ -1,23 +1,20 @@
-"""Aggregation helpers: whole-table totals and exact shares without cross joins."""
+"""Aggregation helpers: whole-table totals as scalar subqueries, time differences."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_total_key"
-
-
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row global aggregate to every row of ``df``.
+    """Attach each column of a one-row global aggregate to every row of ``df``.
 
-    ``totals`` must be an aggregate without grouping keys, which has exactly
-    one row; it is broadcast on a constant key, so ``df`` is not shuffled.
+    Each column becomes a scalar subquery: Spark runs the aggregate once and
+    uses its value in the projection, without a join. When ``totals`` is
+    derived from ``df``, the shared exchange is reused rather than rebuilt.
     """
-    one = totals.withColumn(_KEY, F.lit(0))
-    return (df.withColumn(_KEY, F.lit(0))
-            .join(F.broadcast(one), on=_KEY, how="inner")
-            .drop(_KEY))
+    for name in totals.columns:
+        df = df.withColumn(name, totals.select(name).scalar())
+    return df
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:
