@@ -8,7 +8,7 @@ not land in one task.
 
 from __future__ import annotations
 
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,9 +53,9 @@ def hot_key_report(records: DataFrame, threshold: float = 0.01) -> DataFrame:
     per_id = events_per_id(records, with_null=True)
     total = per_id.agg(F.sum("events").alias("_total"))
     share = F.col("events") / F.col("_total")
-    # Compared in exact decimals, so a group at exactly the threshold is kept.
-    at_least = F.col("events").cast("decimal(38,0)") >= \
-        F.col("_total").cast("decimal(38,0)") * F.lit(Decimal(str(threshold)))
+    # Compared in exact integers, so a group at exactly the threshold is kept.
+    part = Fraction(str(threshold))
+    at_least = F.col("events") * part.denominator >= F.col("_total") * part.numerator
     return (with_totals(per_id, total)
             .where(at_least)
             .select("id", "events", share.alias("share")))

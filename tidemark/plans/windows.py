@@ -4,7 +4,7 @@ heartbeat health."""
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,8 +52,9 @@ def windowed_hot_keys(records: DataFrame, share: float = 0.10, min_records: int
         F.count(F.lit(1)).alias("events"))
     total = F.sum("events").over(Window.partitionBy("window_start"))
     ranked = per_id.withColumn("_total", total)
-    over = F.col("events").cast("decimal(38,0)") > \
-        F.col("_total").cast("decimal(38,0)") * F.lit(Decimal(str(share)))
+    part = Fraction(str(share))
+    # Exact integer comparison of events / total with the share.
+    over = F.col("events") * part.denominator > F.col("_total") * part.numerator
     return (ranked.where((F.col("_total") >= min_records) & over)
             .select("window_start", "id", "events",
                     (F.col("events") / F.col("_total")).alias("share")))
