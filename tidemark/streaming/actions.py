@@ -48,16 +48,18 @@ def action_stream(envelope: DataFrame, topic: str = ACTIONS_TOPIC) -> DataFrame:
 
 
 def run_running_counts(envelope: DataFrame, target: str, checkpoint: str,
-                       run_seconds: float | None = None) -> DataFrame:
+                       run_seconds: float | None = None,
+        progress: list | None = None) -> DataFrame:
     """Cumulative messages per parsed id (null ids as one group)."""
     counts = running_count(action_stream(envelope).select("id"))
-    run(snapshot_writer(counts, target, checkpoint), run_seconds)
+    run(snapshot_writer(counts, target, checkpoint), run_seconds, progress)
     return latest_snapshot(envelope.sparkSession, target, COUNTS)
 
 
 def run_user_action_counts(envelope: DataFrame, users: DataFrame, target: str,
                            checkpoint: str, run_seconds: float | None = None,
-                           keep_id: bool = False) -> DataFrame:
+                           keep_id: bool = False,
+        progress: list | None = None) -> DataFrame:
     """Running counts per id left-joined to the lookup, emitted whole per batch.
 
     Counting happens before the join, so distinct unknown ids stay separate
@@ -65,22 +67,24 @@ def run_user_action_counts(envelope: DataFrame, users: DataFrame, target: str,
     """
     counts = running_count(action_stream(envelope).select("id"))
     result = enrich_counts(counts, users, keep_key=keep_id)
-    run(snapshot_writer(result, target, checkpoint), run_seconds)
+    run(snapshot_writer(result, target, checkpoint), run_seconds, progress)
     return latest_snapshot(envelope.sparkSession, target,
                            COUNTS_WITH_ID if keep_id else ENRICHED_COUNTS)
 
 
 def run_enriched_feed(envelope: DataFrame, users: DataFrame, target: str,
-                      checkpoint: str, run_seconds: float | None = None) -> DataFrame:
+                      checkpoint: str, run_seconds: float | None = None,
+        progress: list | None = None) -> DataFrame:
     """Append every action record, enriched with name and age, to a feed table."""
     events = action_stream(envelope)
     feed = enrich_events(events, users)
-    run(append_writer(feed, target, checkpoint), run_seconds)
+    run(append_writer(feed, target, checkpoint), run_seconds, progress)
     return envelope.sparkSession.read.schema(FEED).parquet(target)
 
 
 def run_refreshing_enrichment(envelope: DataFrame, users_path: str, target: str,
-                              checkpoint: str, run_seconds: float | None = None) -> DataFrame:
+                              checkpoint: str, run_seconds: float | None = None,
+        progress: list | None = None) -> DataFrame:
     """Running counts joined, at every batch, to the lookup as it is *now*.
 
     A stream-static join binds the lookup once; here each micro-batch
@@ -95,12 +99,13 @@ def run_refreshing_enrichment(envelope: DataFrame, users_path: str, target: str,
         snapshot = enrich_counts(batch, users, keep_key=True)
         snapshot.write.mode("overwrite").parquet(f"{target}/snapshot={batch_id:020d}")
 
-    run(batch_writer(counts, write_enriched, checkpoint, output_mode="complete"), run_seconds)
+    run(batch_writer(counts, write_enriched, checkpoint, output_mode="complete"), run_seconds, progress)
     return latest_snapshot(spark, target, COUNTS_WITH_ID)
 
 
 def run_hourly_user_counts(envelope: DataFrame, target: str, checkpoint: str,
-                           run_seconds: float | None = None) -> DataFrame:
+                           run_seconds: float | None = None,
+        progress: list | None = None) -> DataFrame:
     """Messages per known id and UTC hour, as a streaming aggregate.
 
     No watermark: every record counts however late it arrives, so the
@@ -111,5 +116,5 @@ def run_hourly_user_counts(envelope: DataFrame, target: str, checkpoint: str,
               .agg(F.count(F.lit(1)).alias("events"))
               .select("id", F.col("w.start").alias("window_start"),
                       F.col("w.end").alias("window_end"), "events"))
-    run(snapshot_writer(counts, target, checkpoint), run_seconds)
+    run(snapshot_writer(counts, target, checkpoint), run_seconds, progress)
     return latest_snapshot(envelope.sparkSession, target, HOURLY_COUNTS)

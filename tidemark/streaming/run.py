@@ -22,8 +22,13 @@ from pyspark.sql.types import StructType
 SNAPSHOT_DIR = re.compile(r"/snapshot=(\d+)/")
 
 
-def run(writer: DataStreamWriter, run_seconds: float | None = None) -> StreamingQuery:
-    """Start ``writer``; drain available input, or run ``run_seconds``, then stop."""
+def run(writer: DataStreamWriter, run_seconds: float | None = None,
+        progress: list | None = None) -> StreamingQuery:
+    """Start ``writer``; drain available input, or run ``run_seconds``, then stop.
+
+    With a ``progress`` list, the query's per-batch progress reports
+    (``numInputRows``, durations) are appended to it.
+    """
     if run_seconds is None:
         query = writer.trigger(availableNow=True).start()
     else:
@@ -33,6 +38,8 @@ def run(writer: DataStreamWriter, run_seconds: float | None = None) -> Streaming
             else query.awaitTermination()
     finally:
         query.stop()
+    if progress is not None:
+        progress.extend(query.recentProgress)
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
