@@ -142,8 +142,8 @@ def generate_action_events(spark: SparkSession, root: str) -> DataFrame:
 
 def publish_actions(spark: SparkSession, root: str) -> DataFrame:
     work = run_dir(spark, "publish_actions")
-    valid = (action_events(_tables(spark, root).records, "id", "action")
-             .where(F.col("id").isNotNull() & F.col("action").isNotNull()))
+    valid = action_events(_tables(spark, root).records, "id", "action",
+                          keep=F.col("id").isNotNull() & F.col("action").isNotNull())
     publish_to_folder(transforms.encode_json(valid), f"{work}/topic", "member-actions-out",
                       publish_id="0")
     return read_topic_folder(spark, f"{work}/topic", "member-actions-out")

@@ -20,7 +20,7 @@ cheap at scale:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.payload import parse_payload
@@ -50,13 +50,18 @@ def with_payload(records: DataFrame) -> DataFrame:
     ).drop("_payload")
 
 
-def action_events(records: DataFrame, *columns: str, topic: str = ACTIONS_TOPIC) -> DataFrame:
+def action_events(records: DataFrame, *columns: str, topic: str = ACTIONS_TOPIC,
+                  keep: Column | None = None) -> DataFrame:
     """Distinct records of the actions topic with parsed ``id``/``action``.
 
     Output columns are the record key, then ``columns`` drawn from the
     envelope and from the parsed payload (``id``, ``action``). Bodies are
     parsed before the de-duplicating shuffle so only small columns move.
+    ``keep`` is a row predicate applied before that shuffle; copies of a
+    record are identical, so filtering first gives the same records.
     """
     wanted = list(dict.fromkeys(columns or ("timestamp", "id", "action")))
     rows = with_payload(of_topic(records, topic))
+    if keep is not None:
+        rows = rows.where(keep)
     return distinct_records(rows, *wanted)

@@ -27,13 +27,11 @@ def _micros():
 
 def known_id_events(records: DataFrame, *columns: str) -> DataFrame:
     """Distinct action records with a non-null parsed id."""
-    return action_events(records, *columns).where(F.col("id").isNotNull())
+    return action_events(records, *columns, keep=F.col("id").isNotNull())
 
 
 def events_per_id(records: DataFrame, with_null: bool = False) -> DataFrame:
-    rows = action_events(records, "id")
-    if not with_null:
-        rows = rows.where(F.col("id").isNotNull())
+    rows = action_events(records, "id", keep=None if with_null else F.col("id").isNotNull())
     return rows.groupBy("id").agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -171,7 +169,7 @@ def user_sessions(records: DataFrame, gap_seconds: float = 1800.0) -> DataFrame:
 
 def action_code_reuse(records: DataFrame) -> DataFrame:
     """Action codes held by two or more records, with distinct ids and timestamps."""
-    rows = action_events(records, "timestamp", "id", "action").where(F.col("action").isNotNull())
+    rows = action_events(records, "timestamp", "id", "action", keep=F.col("action").isNotNull())
     per_pair = rows.groupBy("action", "id").agg(
         F.count(F.lit(1)).alias("_n"), F.min("timestamp").alias("_lo"),
         F.max("timestamp").alias("_hi"))

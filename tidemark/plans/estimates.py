@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_users_per_hour(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact messages and estimated distinct known ids per UTC hour."""
-    rows = action_events(records, "timestamp", "id").where(F.col("id").isNotNull())
+    rows = action_events(records, "timestamp", "id", keep=F.col("id").isNotNull())
     return rows.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("id", rsd).alias("users_estimate"))
@@ -30,7 +30,7 @@ def approx_distinct_users_per_hour(records: DataFrame, rsd: float = DISTINCT_RSD
 
 def approx_distinct_actions_per_day(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact records and estimated distinct action codes per UTC day."""
-    rows = action_events(records, "timestamp", "action").where(F.col("action").isNotNull())
+    rows = action_events(records, "timestamp", "action", keep=F.col("action").isNotNull())
     return rows.groupBy(utc_day(F.col("timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct("action", rsd).alias("actions_estimate"))
@@ -77,7 +77,7 @@ def approx_payload_size_quantiles(records: DataFrame,
 def approx_user_activity_quantiles(records: DataFrame,
                                    accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """One row: known ids, the most messages of one id, and percentiles per id."""
-    per_id = (action_events(records, "id").where(F.col("id").isNotNull())
+    per_id = (action_events(records, "id", keep=F.col("id").isNotNull())
               .groupBy("id").agg(F.count(F.lit(1)).alias("events")))
     q = F.percentile_approx("events", [0.5, 0.9, 0.99], accuracy)
     return per_id.agg(F.count(F.lit(1)).alias("users"), F.max("events").alias("max_events"),

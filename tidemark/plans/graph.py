@@ -15,8 +15,8 @@ def shared_action_user_groups(records: DataFrame) -> DataFrame:
     Only codes sent by two or more distinct ids can link anyone, so the
     graph is cut down to those codes before propagation.
     """
-    pairs = (action_events(records, "id", "action")
-             .where(F.col("id").isNotNull() & F.col("action").isNotNull())
+    pairs = (action_events(records, "id", "action",
+                           keep=F.col("id").isNotNull() & F.col("action").isNotNull())
              .select("id", "action").distinct())
     shared = (pairs.groupBy("action").agg(F.count(F.lit(1)).alias("_ids"))
               .where(F.col("_ids") >= 2).select("action"))

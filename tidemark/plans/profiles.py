@@ -48,8 +48,7 @@ def conflicting_profile_ids(profiles: DataFrame) -> DataFrame:
 
 
 def _events_per_id(records: DataFrame) -> DataFrame:
-    return (action_events(records, "timestamp", "id")
-            .where(F.col("id").isNotNull())
+    return (action_events(records, "timestamp", "id", keep=F.col("id").isNotNull())
             .groupBy("id").agg(F.count(F.lit(1)).alias("events"),
                                F.min("timestamp").alias("first_seen"),
                                F.max("timestamp").alias("last_seen")))
@@ -67,6 +66,6 @@ def unmatched_event_ids(records: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def users_without_events(records: DataFrame, profiles: DataFrame) -> DataFrame:
     """Lookup ids that no member-actions record names."""
-    seen = action_events(records, "id").where(F.col("id").isNotNull()).select("id").distinct()
+    seen = action_events(records, "id", keep=F.col("id").isNotNull()).select("id").distinct()
     per_id = profiles.groupBy("id").agg(F.count(F.lit(1)).alias("profile_rows"))
     return per_id.join(seen, on="id", how="left_anti")

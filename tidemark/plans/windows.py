@@ -18,7 +18,7 @@ from tidemark.schemas import ACTIONS_TOPIC, HEARTBEAT_TOPIC
 
 def hourly_user_counts(records: DataFrame) -> DataFrame:
     """Messages per known id and one-hour window of record time."""
-    rows = action_events(records, "timestamp", "id").where(F.col("id").isNotNull())
+    rows = action_events(records, "timestamp", "id", keep=F.col("id").isNotNull())
     return (rows.groupBy("id", F.window("timestamp", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("events"))
             .select("id", F.col("w.start").alias("window_start"),

@@ -36,14 +36,19 @@ FEED = StructType([USER_PROFILE["user_name"], USER_PROFILE["user_age"],
                    StructField("action", StringType()), StructField("timestamp", StringType())])
 
 
-def action_stream(envelope: DataFrame, topic: str = ACTIONS_TOPIC) -> DataFrame:
+def action_stream(envelope: DataFrame, topic: str = ACTIONS_TOPIC,
+                  keep=None) -> DataFrame:
     """Distinct records of the actions topic with parsed ``id`` and ``action``.
 
     Works on tables and streams. On a stream the record keys seen so far are
     kept in state, so a copy arriving in a later batch is still dropped.
+    ``keep`` filters rows before de-duplication (copies are identical), which
+    also keeps filtered-out records out of the state.
     """
     rows = with_payload(of_topic(envelope, topic)).select(
         *RECORD_KEY, "timestamp", "id", "action")
+    if keep is not None:
+        rows = rows.where(keep)
     return rows.dropDuplicates(RECORD_KEY)
 
 
@@ -111,7 +116,7 @@ def run_hourly_user_counts(envelope: DataFrame, target: str, checkpoint: str,
     No watermark: every record counts however late it arrives, so the
     state keeps one row per (id, hour) ever seen.
     """
-    rows = action_stream(envelope).where(F.col("id").isNotNull())
+    rows = action_stream(envelope, keep=F.col("id").isNotNull())
     counts = (rows.groupBy("id", F.window("timestamp", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("events"))
               .select("id", F.col("w.start").alias("window_start"),
