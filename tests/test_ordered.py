@@ -60,3 +60,30 @@ def test_sliced_scans_match_plain_python(spark, target):
     assert got_prev == prev
     assert got_n == number
     assert got_sum == running
+
+
+@pytest.mark.parametrize("target", [4, 25, 10_000])
+def test_sessions_match_plain_python(spark, target):
+    import datetime as dt
+    rng = random.Random(target)
+    base = dt.datetime(2026, 5, 4)
+    rows = [("hot" if i < 300 else f"u{i % 7}", base + dt.timedelta(minutes=rng.randint(0, 3000)), i)
+            for i in range(360)]
+    rows += [("hot", base + dt.timedelta(minutes=30), 1000), ("hot", base + dt.timedelta(minutes=60), 1001)]
+    df = spark.createDataFrame(rows, "g string, ts timestamp, tie int")
+    from tidemark.operators.ordered import with_sessions
+    got = {(r.g, r.tie): r.session for r in with_sessions(
+        df, ["g"], ["ts", "tie"], "ts", 1800.0, target_rows=target).collect()}
+    expected = {}
+    groups = defaultdict(list)
+    for g, ts, tie in rows:
+        groups[g].append((ts, tie))
+    for g, items in groups.items():
+        items.sort()
+        session, prev = 0, None
+        for ts, tie in items:
+            if prev is None or (ts - prev).total_seconds() > 1800:
+                session += 1
+            expected[(g, tie)] = session
+            prev = ts
+    assert got == expected

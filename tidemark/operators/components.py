@@ -17,10 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.session import shared_dir
+
 
 def connected_components(edges: DataFrame, left: str, right: str,
                          max_rounds: int = 100) -> DataFrame:
     """``(left, component)`` where component is the smallest left node reachable."""
+    shared_dir(edges.sparkSession)  # makes sure checkpoint() has its shared folder
     links = edges.select(left, right).distinct().checkpoint()
     labels = links.select(left).distinct().withColumn("_label", F.col(left)).checkpoint()
     for _ in range(max_rounds):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.aggregates import seconds_between, utc_day, with_totals
 from tidemark.operators.joins import small_side
-from tidemark.operators.ordered import with_previous, with_row_number, with_running_sum
+from tidemark.operators.ordered import with_previous, with_row_number, with_sessions
 from tidemark.operators.records import action_events
 
 USER_ORDER = ["timestamp", "partition", "offset"]
@@ -124,8 +124,11 @@ def events_by_age_band(records: DataFrame, profiles: DataFrame) -> DataFrame:
     joined = per_id.join(small_side(profiles.select("id", "user_age")), on="id", how="left")
     age = F.col("user_age")
     band = F.when((age >= 0) & (age <= 120), (F.floor(age / 10) * 10).cast("int"))
-    return joined.groupBy(band.alias("age_band")).agg(
-        F.sum("events").alias("events"), F.count_distinct("id").alias("users"))
+    # Two steps, so no band's distinct ids are gathered in one task.
+    per_band_id = joined.groupBy(band.alias("age_band"), "id").agg(
+        F.sum("events").alias("_events"))
+    return per_band_id.groupBy("age_band").agg(
+        F.sum("_events").alias("events"), F.count(F.lit(1)).alias("users"))
 
 
 def user_event_sequence(records: DataFrame) -> DataFrame:
@@ -156,15 +159,10 @@ def inter_event_gap_stats(records: DataFrame) -> DataFrame:
 def user_sessions(records: DataFrame, gap_seconds: float = 1800.0) -> DataFrame:
     """Per id, runs of messages with no silence longer than ``gap_seconds``."""
     rows = known_id_events(records, "timestamp", "id")
-    paired = with_previous(rows, ["id"], USER_ORDER, ["timestamp"], position=_micros())
-    starts = (F.col("prev_timestamp").isNull()
-              | (seconds_between(F.col("timestamp"), F.col("prev_timestamp")) > gap_seconds))
-    flagged = paired.withColumn("_start", starts.cast("long"))
-    numbered = with_running_sum(flagged, ["id"], USER_ORDER, "_start", position=_micros(),
-                                name="_session")
-    return numbered.groupBy("id", "_session").agg(
+    numbered = with_sessions(rows, ["id"], USER_ORDER, "timestamp", gap_seconds)
+    return numbered.groupBy("id", "session").agg(
         F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("events")).drop("_session")
+        F.count(F.lit(1)).alias("events")).drop("session")
 
 
 def action_code_reuse(records: DataFrame) -> DataFrame:
