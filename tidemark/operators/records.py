@@ -57,11 +57,10 @@ def action_events(records: DataFrame, *columns: str, topic: str = ACTIONS_TOPIC,
     Output columns are the record key, then ``columns`` drawn from the
     envelope and from the parsed payload (``id``, ``action``). Bodies are
     parsed before the de-duplicating shuffle so only small columns move.
-    ``keep`` is a row predicate applied before that shuffle; copies of a
-    record are identical, so filtering first gives the same records.
+    ``keep`` is a row predicate on the output. It is applied after the
+    shuffle: Catalyst would push an earlier filter below the parse by
+    copying the parse expression, which parses every body twice.
     """
     wanted = list(dict.fromkeys(columns or ("timestamp", "id", "action")))
-    rows = with_payload(of_topic(records, topic))
-    if keep is not None:
-        rows = rows.where(keep)
-    return distinct_records(rows, *wanted)
+    rows = distinct_records(with_payload(of_topic(records, topic)), *wanted)
+    return rows if keep is None else rows.where(keep)

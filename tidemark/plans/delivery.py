@@ -114,7 +114,8 @@ def replay_from_timestamp(records: DataFrame, start: dt.datetime | str) -> DataF
     rows = distinct_records(records, "timestamp")
     firsts = (rows.where(F.col("timestamp") >= at).groupBy(*PARTITION)
               .agg(F.min("offset").alias("_start")))
-    return (rows.join(small_side(firsts), on=PARTITION, how="inner")
+    # One row per topic partition: bounded by the bus's partition count.
+    return (rows.join(F.broadcast(firsts), on=PARTITION, how="inner")
             .where(F.col("offset") >= F.col("_start"))
             .select("topic", "partition", "offset", "timestamp"))
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.payload import parse_heartbeat
@@ -50,8 +50,10 @@ def windowed_hot_keys(records: DataFrame, share: float = 0.10, min_records: int
     rows = action_events(records, "timestamp", "id")
     per_id = rows.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "id").agg(
         F.count(F.lit(1)).alias("events"))
-    total = F.sum("events").over(Window.partitionBy("window_start"))
-    ranked = per_id.withColumn("_total", total)
+    # One row per hour of data; joined back instead of a window per hour, so
+    # no hour's ids are gathered in one task.
+    totals = per_id.groupBy("window_start").agg(F.sum("events").alias("_total"))
+    ranked = per_id.join(totals, on="window_start")
     part = Fraction(str(share))
     # Exact integer comparison of events / total with the share.
     over = F.col("events") * part.denominator > F.col("_total") * part.numerator

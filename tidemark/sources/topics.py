@@ -12,6 +12,9 @@ A topic has two transports with one envelope schema:
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,24 +81,42 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str, retries: int
 def publish_to_folder(messages: DataFrame, folder: str, topic: str, publish_id: str) -> str:
     """Append ``value`` rows to a Parquet topic folder, exactly once per ``publish_id``.
 
-    Each publication is one sub-folder written in overwrite mode, so a
-    retried publication replaces its own earlier attempt instead of adding
-    copies; other publications are untouched. Returns the sub-folder.
+    Every try writes its own ``publish_id=<id>/attempt=<uuid>`` folder and
+    nothing is overwritten. Readers (:func:`read_topic_folder`) take one
+    committed attempt per publication, so a retried publication does not
+    add copies and a failed try leaves nothing visible. Returns the folder
+    written.
     """
-    target = f"{folder.rstrip('/')}/publish_id={publish_id}"
+    target = f"{folder.rstrip('/')}/publish_id={publish_id}/attempt={uuid.uuid4().hex}"
     key = F.col("key") if "key" in messages.columns else F.lit(None).cast("binary")
     envelope = messages.select(
         key.alias("key"), F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
         F.lit(None).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
-    envelope.write.mode("overwrite").parquet(target)
+    envelope.write.mode("errorifexists").parquet(target)
     return target
 
 
+_ATTEMPT = re.compile(r"^(.*/publish_id=[^/]+)/attempt=([0-9a-f]+)/")
+
+
 def read_topic_folder(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
-    """Messages of a Parquet topic folder as ``topic``, ``value`` text."""
-    rows = spark.read.schema(ENVELOPE).option("recursiveFileLookup", "true").parquet(folder)
+    """Messages of a Parquet topic folder as ``topic``, ``value`` text.
+
+    One committed attempt is read per publication.
+    """
+    listed = spark.read.schema(ENVELOPE).parquet(folder).inputFiles()
+    chosen: dict[str, str] = {}
+    for path in listed:
+        match = _ATTEMPT.search(path)
+        if match:
+            publication, attempt = match.groups()
+            chosen[publication] = min(chosen.get(publication, attempt), attempt)
+    paths = [f"{publication}/attempt={attempt}" for publication, attempt in sorted(chosen.items())]
+    if not paths:
+        return spark.createDataFrame([], "topic string, value string")
+    rows = spark.read.schema(ENVELOPE).parquet(*paths)
     if topic is not None:
         rows = rows.where(F.col("topic") == F.lit(topic))
     return rows.select("topic", utf8_text(F.col("value")).alias("value"))

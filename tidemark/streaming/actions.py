@@ -20,7 +20,7 @@ from tidemark.operators.events import (
 from tidemark.operators.records import of_topic, with_payload
 from tidemark.schemas import ACTIONS_TOPIC, RECORD_KEY, USER_PROFILE
 from tidemark.streaming.run import (
-    append_writer, batch_writer, latest_snapshot, run, snapshot_writer,
+    append_writer, batch_writer, latest_snapshot, run, snapshot_writer, write_attempt,
 )
 
 COUNTS = StructType([StructField("id", LongType()), StructField("count", LongType(), False)])
@@ -42,14 +42,12 @@ def action_stream(envelope: DataFrame, topic: str = ACTIONS_TOPIC,
 
     Works on tables and streams. On a stream the record keys seen so far are
     kept in state, so a copy arriving in a later batch is still dropped.
-    ``keep`` filters rows before de-duplication (copies are identical), which
-    also keeps filtered-out records out of the state.
+    ``keep`` filters the de-duplicated rows (filtering earlier would make
+    Catalyst evaluate the parse twice).
     """
     rows = with_payload(of_topic(envelope, topic)).select(
-        *RECORD_KEY, "timestamp", "id", "action")
-    if keep is not None:
-        rows = rows.where(keep)
-    return rows.dropDuplicates(RECORD_KEY)
+        *RECORD_KEY, "timestamp", "id", "action").dropDuplicates(RECORD_KEY)
+    return rows if keep is None else rows.where(keep)
 
 
 def run_running_counts(envelope: DataFrame, target: str, checkpoint: str,
@@ -101,8 +99,7 @@ def run_refreshing_enrichment(envelope: DataFrame, users_path: str, target: str,
 
     def write_enriched(batch: DataFrame, batch_id: int) -> None:
         users = spark.read.schema(USER_PROFILE).parquet(users_path)
-        snapshot = enrich_counts(batch, users, keep_key=True)
-        snapshot.write.mode("overwrite").parquet(f"{target}/snapshot={batch_id:020d}")
+        write_attempt(enrich_counts(batch, users, keep_key=True), target, "snapshot", batch_id)
 
     run(batch_writer(counts, write_enriched, checkpoint, output_mode="complete"), run_seconds, progress)
     return latest_snapshot(spark, target, COUNTS_WITH_ID)

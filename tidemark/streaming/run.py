@@ -6,20 +6,22 @@
 * Append-mode results go to the Parquet file sink, whose log in the
   checkpoint makes each micro-batch land exactly once.
 * Complete-mode results (the whole aggregate after each batch) go through
-  ``foreachBatch`` as one Parquet snapshot folder per batch id. A replayed
-  batch overwrites its own folder, so the newest snapshot is always whole.
+  ``foreachBatch`` as one Parquet snapshot per batch id. Each attempt writes
+  its own ``snapshot=<id>/attempt=<uuid>`` folder and nothing is ever
+  overwritten or deleted; a replayed batch adds an identical attempt, and
+  readers take one committed attempt of the newest snapshot.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-SNAPSHOT_DIR = re.compile(r"/snapshot=(\d+)/")
 
 
 def run(writer: DataStreamWriter, run_seconds: float | None = None,
@@ -56,11 +58,17 @@ def append_writer(stream: DataFrame, path: str, checkpoint: str,
     return writer
 
 
+def write_attempt(batch: DataFrame, target: str, kind: str, number: int) -> None:
+    """Write ``batch`` as a new attempt of ``target/<kind>=<number>``."""
+    folder = f"{target}/{kind}={number:020d}/attempt={uuid.uuid4().hex}"
+    batch.write.mode("errorifexists").parquet(folder)
+
+
 def snapshot_writer(stream: DataFrame, target: str, checkpoint: str,
                     output_mode: str = "complete") -> DataStreamWriter:
     """Write the whole result after every micro-batch as ``target/snapshot=<id>``."""
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/snapshot={batch_id:020d}")
+        write_attempt(batch, target, "snapshot", batch_id)
 
     return (stream.writeStream.outputMode(output_mode).foreachBatch(write_snapshot)
             .option("checkpointLocation", checkpoint))
@@ -72,15 +80,32 @@ def batch_writer(stream: DataFrame, handler: Callable[[DataFrame, int], None],
             .option("checkpointLocation", checkpoint))
 
 
-def latest_snapshot(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
-    """The newest committed snapshot under ``target``; empty when none exists."""
+def committed_attempt(spark: SparkSession, target: str, kind: str, schema: StructType,
+                      below: int | None = None) -> str | None:
+    """Folder of one committed attempt of the newest ``kind=<n>`` (``n < below``).
+
+    Only committed data files are listed, so an attempt that failed midway
+    is never chosen. All committed attempts of one number hold the same rows.
+    """
     try:
         files = spark.read.schema(schema).parquet(target).inputFiles()
-    except Exception as error:  # no snapshot written yet
+    except Exception as error:  # nothing written yet
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return spark.createDataFrame([], schema)
+            return None
         raise
-    ids = [int(m.group(1)) for f in files if (m := SNAPSHOT_DIR.search(f))]
-    if not ids:
+    pattern = re.compile(rf"/{kind}=(\d+)/attempt=([0-9a-f]+)/")
+    found = sorted({(int(m.group(1)), m.group(2)) for f in files if (m := pattern.search(f))})
+    eligible = [(n, a) for n, a in found if below is None or n < below]
+    if not eligible:
+        return None
+    newest = max(n for n, _ in eligible)
+    attempt = min(a for n, a in eligible if n == newest)
+    return f"{target}/{kind}={newest:020d}/attempt={attempt}"
+
+
+def latest_snapshot(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
+    """The newest committed snapshot under ``target``; empty when none exists."""
+    folder = committed_attempt(spark, target, "snapshot", schema)
+    if folder is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{target}/snapshot={max(ids):020d}")
+    return spark.read.schema(schema).parquet(folder)
