@@ -42,8 +42,8 @@ def test_publish_round_trip_exactly_once(spark, scratch):
         [(1, "ABC"), (2, "a b\tc"), (-3, "ñandú \"quoted\""), (1, "ABC")],
         "id bigint, action string")
     folder = f"{scratch}/topic"
-    publish_to_folder(encode_json(events), folder, "out", publish_id="p1")
-    publish_to_folder(encode_json(events), folder, "out", publish_id="p1")  # a retry
+    publish_to_folder(encode_json(events), folder, "out", publish_id=1)
+    publish_to_folder(encode_json(events), folder, "out", publish_id=1)  # a retry
     back = read_topic_folder(spark, folder, "out")
     parsed = back.select(parse_payload(F.col("value").cast("binary")).alias("p")).select("p.*")
     assert Counter(map(tuple, parsed.collect())) == Counter(map(tuple, events.collect()))

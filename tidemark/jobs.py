@@ -145,7 +145,7 @@ def publish_actions(spark: SparkSession, root: str) -> DataFrame:
     valid = action_events(_tables(spark, root).records, "id", "action",
                           keep=F.col("id").isNotNull() & F.col("action").isNotNull())
     publish_to_folder(transforms.encode_json(valid), f"{work}/topic", "member-actions-out",
-                      publish_id="0")
+                      publish_id=0)
     return read_topic_folder(spark, f"{work}/topic", "member-actions-out")
 
 

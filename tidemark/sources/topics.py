@@ -78,21 +78,33 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str, retries: int
     messages.write.format("kafka").options(**kafka_sink_options(servers, topic, retries)).save()
 
 
-def publish_to_folder(messages: DataFrame, folder: str, topic: str, publish_id: str) -> str:
+# Offsets of a folder topic: publication number in the high bits, the
+# message's index within its Spark partition in the low 33 bits.
+_INDEX_BITS = 33
+
+
+def publish_to_folder(messages: DataFrame, folder: str, topic: str, publish_id: int) -> str:
     """Append ``value`` rows to a Parquet topic folder, exactly once per ``publish_id``.
 
     Every try writes its own ``publish_id=<id>/attempt=<uuid>`` folder and
     nothing is overwritten. Readers (:func:`read_topic_folder`) take one
     committed attempt per publication, so a retried publication does not
-    add copies and a failed try leaves nothing visible. Returns the folder
-    written.
+    add copies and a failed try leaves nothing visible. Each message gets a
+    record key like a bus would give it: the Spark partition that wrote it
+    and an offset unique within that partition across publications (distinct
+    ``publish_id`` values below 2^30). Returns the folder written.
     """
+    if not 0 <= publish_id < 2 ** 30:
+        raise ValueError("publish_id must be an integer in [0, 2^30)")
     target = f"{folder.rstrip('/')}/publish_id={publish_id}/attempt={uuid.uuid4().hex}"
     key = F.col("key") if "key" in messages.columns else F.lit(None).cast("binary")
-    envelope = messages.select(
+    row = F.monotonically_increasing_id()
+    index = F.col("_row").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
+    offset = F.lit(publish_id << _INDEX_BITS).cast("long") + index
+    envelope = messages.withColumn("_row", row).select(
         key.alias("key"), F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
-        F.lit(None).cast("long").alias("offset"), F.current_timestamp().alias("timestamp"),
+        offset.alias("offset"), F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
     envelope.write.mode("errorifexists").parquet(target)
     return target

@@ -74,6 +74,16 @@ def snapshot_writer(stream: DataFrame, target: str, checkpoint: str,
             .option("checkpointLocation", checkpoint))
 
 
+def console_writer(stream: DataFrame, output_mode: str = "append", truncate: bool = False,
+                   rows: int = 20, checkpoint: str | None = None) -> DataStreamWriter:
+    """Print each micro-batch's output on the driver's console, for inspection."""
+    writer = (stream.writeStream.format("console").outputMode(output_mode)
+              .option("truncate", str(truncate).lower()).option("numRows", str(rows)))
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
+    return writer
+
+
 def batch_writer(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                  checkpoint: str, output_mode: str = "update") -> DataStreamWriter:
     return (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
