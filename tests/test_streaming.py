@@ -150,3 +150,13 @@ def test_watermarked_windows_close_and_drop_late(spark, scratch):
     # The first minute closed with its three records; the late one is dropped and
     # the minute at +30 is still open.
     assert got == {T0: 3}
+
+
+def test_batch_counts_one_row_per_batch(spark, scratch):
+    stage = f"{scratch}/stage"
+    args = dict(target=f"{scratch}/out", checkpoint=f"{scratch}/ck")
+    deliver(spark, BATCH_A, stage, "a")
+    streams.run_batch_message_counts(_stream(spark, stage), **args)
+    deliver(spark, BATCH_B + BATCH_A[:1], stage, "b")
+    rows = sorted(streams.run_batch_message_counts(_stream(spark, stage), **args).collect())
+    assert [(r.batch_id, r.messages, r.users) for r in rows] == [(0, 4, 3), (1, 6, 2)]

@@ -77,6 +77,12 @@ def dimension_refresh_enrichment(spark: SparkSession, root: str) -> DataFrame:
         target=f"{work}/out", checkpoint=f"{work}/checkpoint")
 
 
+def batch_message_counts(spark: SparkSession, root: str) -> DataFrame:
+    work = run_dir(spark, "batch_message_counts")
+    return streams.run_batch_message_counts(_topic_stream(spark, root), target=f"{work}/out",
+                                            checkpoint=f"{work}/checkpoint")
+
+
 def hourly_user_counts(spark: SparkSession, root: str) -> DataFrame:
     work = run_dir(spark, "hourly_user_counts")
     return streams.run_hourly_user_counts(_topic_stream(spark, root), target=f"{work}/out",
@@ -195,6 +201,11 @@ def topic_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     return delivery.topic_delivery_report(_tables(spark, root).records)
 
 
+def consumer_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return delivery.consumer_lag_report(t.records, t.offsets)
+
+
 def exact_duplicate_records(spark: SparkSession, root: str) -> DataFrame:
     return delivery.exact_duplicate_records(_tables(spark, root).records)
 

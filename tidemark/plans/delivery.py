@@ -185,3 +185,23 @@ def partition_throughput_per_minute(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.sum("_bytes").alias("bytes"),
         F.sum("_key_bytes").alias("key_bytes"))
+
+
+def consumer_lag_report(records: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Per snapshot partition: how far the dump's newest record trails the log end.
+
+    ``lag_messages`` counts offsets after the newest dumped record up to the
+    log end; ``staleness_seconds`` is the time from that record to the
+    snapshot. Partitions without records keep nulls for the dump side.
+    """
+    newest = (records.groupBy(*PARTITION)
+              .agg(F.max("offset").alias("last_offset"),
+                   F.max_by("timestamp", "offset").alias("last_timestamp")))
+    joined = offsets.join(newest, on=PARTITION, how="left")
+    return joined.select(
+        *PARTITION, "last_offset", "log_end_offset",
+        F.when(F.col("last_offset").isNull(), F.col("log_end_offset") - F.col("log_start_offset"))
+        .otherwise(F.greatest(F.col("log_end_offset") - F.col("last_offset") - 1, F.lit(0)))
+        .alias("lag_messages"),
+        "last_timestamp", "captured_at",
+        seconds_between(F.col("captured_at"), F.col("last_timestamp")).alias("staleness_seconds"))

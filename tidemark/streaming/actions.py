@@ -20,7 +20,8 @@ from tidemark.operators.events import (
 from tidemark.operators.records import of_topic, with_payload
 from tidemark.schemas import ACTIONS_TOPIC, RECORD_KEY, USER_PROFILE
 from tidemark.streaming.run import (
-    append_writer, batch_writer, latest_snapshot, run, snapshot_writer, write_attempt,
+    append_writer, batch_writer, committed_attempts, latest_snapshot, run, snapshot_writer,
+    write_attempt,
 )
 
 COUNTS = StructType([StructField("id", LongType()), StructField("count", LongType(), False)])
@@ -120,3 +121,42 @@ def run_hourly_user_counts(envelope: DataFrame, target: str, checkpoint: str,
                       F.col("w.end").alias("window_end"), "events"))
     run(snapshot_writer(counts, target, checkpoint), run_seconds, progress)
     return latest_snapshot(envelope.sparkSession, target, HOURLY_COUNTS)
+
+
+BATCH_COUNTS = StructType([StructField("batch_id", LongType()),
+                           StructField("messages", LongType()),
+                           StructField("users", LongType()),
+                           StructField("first_timestamp", TimestampType()),
+                           StructField("last_timestamp", TimestampType())])
+
+
+def run_batch_message_counts(envelope: DataFrame, target: str, checkpoint: str,
+                             run_seconds: float | None = None,
+                             progress: list | None = None) -> DataFrame:
+    """Messages, distinct known ids and time range of each micro-batch.
+
+    The per-batch view of the consumer's input (the running counts are the
+    cumulative one). Each batch appends one row, written as its own attempt
+    folder so a replayed batch never adds a second row.
+    """
+    spark = envelope.sparkSession
+    rows = action_stream(envelope).select("id", "timestamp")
+
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        summary = batch.agg(F.count(F.lit(1)).alias("messages"),
+                            F.count_distinct("id").alias("users"),
+                            F.min("timestamp").alias("first_timestamp"),
+                            F.max("timestamp").alias("last_timestamp"))
+        write_attempt(summary.select(F.lit(batch_id).cast("long").alias("batch_id"), "*"),
+                      target, "batch", batch_id)
+
+    run(batch_writer(rows, count_batch, checkpoint, output_mode="append"), run_seconds, progress)
+    return _one_attempt_per_batch(spark, target)
+
+
+def _one_attempt_per_batch(spark, target: str) -> DataFrame:
+    """All batches' rows, reading one committed attempt of each batch."""
+    paths = list(committed_attempts(spark, target, "batch", BATCH_COUNTS).values())
+    if not paths:
+        return spark.createDataFrame([], BATCH_COUNTS)
+    return spark.read.schema(BATCH_COUNTS).parquet(*paths)

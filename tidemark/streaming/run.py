@@ -90,27 +90,36 @@ def batch_writer(stream: DataFrame, handler: Callable[[DataFrame, int], None],
             .option("checkpointLocation", checkpoint))
 
 
-def committed_attempt(spark: SparkSession, target: str, kind: str, schema: StructType,
-                      below: int | None = None) -> str | None:
-    """Folder of one committed attempt of the newest ``kind=<n>`` (``n < below``).
+def committed_attempts(spark: SparkSession, target: str, kind: str,
+                       schema: StructType) -> dict[int, str]:
+    """One committed attempt folder per ``kind=<n>`` under ``target``.
 
     Only committed data files are listed, so an attempt that failed midway
-    is never chosen. All committed attempts of one number hold the same rows.
+    is never chosen; all committed attempts of one number hold the same
+    rows, and the first by name is taken.
     """
     try:
         files = spark.read.schema(schema).parquet(target).inputFiles()
     except Exception as error:  # nothing written yet
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return None
+            return {}
         raise
     pattern = re.compile(rf"/{kind}=(\d+)/attempt=([0-9a-f]+)/")
-    found = sorted({(int(m.group(1)), m.group(2)) for f in files if (m := pattern.search(f))})
-    eligible = [(n, a) for n, a in found if below is None or n < below]
-    if not eligible:
-        return None
-    newest = max(n for n, _ in eligible)
-    attempt = min(a for n, a in eligible if n == newest)
-    return f"{target}/{kind}={newest:020d}/attempt={attempt}"
+    chosen: dict[int, str] = {}
+    for path in files:
+        match = pattern.search(path)
+        if match:
+            number, attempt = int(match.group(1)), match.group(2)
+            chosen[number] = min(chosen.get(number, attempt), attempt)
+    return {n: f"{target}/{kind}={n:020d}/attempt={a}" for n, a in sorted(chosen.items())}
+
+
+def committed_attempt(spark: SparkSession, target: str, kind: str, schema: StructType,
+                      below: int | None = None) -> str | None:
+    """Folder of one committed attempt of the newest ``kind=<n>`` (``n < below``)."""
+    found = committed_attempts(spark, target, kind, schema)
+    eligible = [n for n in found if below is None or n < below]
+    return found[max(eligible)] if eligible else None
 
 
 def latest_snapshot(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
