@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Attach each column of a one-row global aggregate to every row of ``df``.
 
-    Each column becomes a scalar subquery: Spark runs the aggregate once and
+    The row becomes one scalar subquery: Spark runs the aggregate once and
     uses its value in the projection, without a join. When ``totals`` is
     derived from ``df``, the shared exchange is reused rather than rebuilt.
     """
-    for name in totals.columns:
-        df = df.withColumn(name, totals.select(name).scalar())
-    return df
+    row = totals.select(F.struct(*totals.columns).alias("_totals")).scalar()
+    return df.select("*", *[row.getField(name).alias(name) for name in totals.columns])
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -69,7 +69,8 @@ def partition_completeness(records: DataFrame, offsets: DataFrame) -> DataFrame:
                     F.count_if(off >= hi).alias("beyond_end"),
                     (F.sum("_rows") - F.count(F.lit(1))).alias("reread_rows")))
     expected = (F.col("log_end_offset") - F.col("log_start_offset"))
-    out = offsets.join(counted, on=PARTITION, how="left").select(
+    # One row per topic partition: bounded by the bus's partition count.
+    out = offsets.join(F.broadcast(counted), on=PARTITION, how="left").select(
         *PARTITION, expected.alias("expected"),
         F.coalesce("present", F.lit(0)).alias("present"),
         F.coalesce("below_start", F.lit(0)).alias("below_start"),
