@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +28,38 @@ def millis_between(later: Column, earlier: Column) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000.0)
 
 
+_MICROS_PER = {"minute": 60_000_000, "hour": 3_600_000_000, "day": 86_400_000_000}
+
+
+def _floor_micros(ts: Column, unit: str) -> Column:
+    step = _MICROS_PER[unit]
+    return F.floor(F.unix_micros(ts) / F.lit(step)) * F.lit(step)
+
+
 def utc_hour(ts: Column) -> Column:
-    """Timestamp truncated to its UTC hour (whole hours agree in every zone
-    with a whole-hour offset; sessions run in UTC)."""
-    return F.date_trunc("hour", ts)
+    """Timestamp truncated to its UTC hour, whatever the session zone."""
+    return F.timestamp_micros(_floor_micros(ts, "hour"))
 
 
 def utc_minute(ts: Column) -> Column:
-    return F.date_trunc("minute", ts)
+    """Timestamp truncated to its UTC minute, whatever the session zone."""
+    return F.timestamp_micros(_floor_micros(ts, "minute"))
 
 
 def utc_day(ts: Column) -> Column:
-    """UTC calendar day of a timestamp (sessions run in UTC)."""
-    return F.to_date(ts)
+    """UTC calendar date of a timestamp, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER["day"])).cast("int"))
+
+
+def utc_hour_of_day(ts: Column) -> Column:
+    """Hour of the UTC day, 0-23."""
+    return (F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER["hour"])) % 24).cast("int")
+
+
+def utc_instant(value: dt.datetime | str) -> Column:
+    """A timestamp literal; naive datetimes and ISO strings are read as UTC."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value)

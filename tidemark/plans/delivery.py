@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import byte_length, utf8_text
-from tidemark.operators.aggregates import seconds_between, utc_minute
+from tidemark.operators.aggregates import seconds_between, utc_hour, utc_instant, utc_minute
 from tidemark.operators.joins import small_side
 from tidemark.operators.ordered import with_previous
 from tidemark.operators.records import distinct_records, of_topic
@@ -111,7 +111,7 @@ def offset_gap_report(records: DataFrame, offsets: DataFrame) -> DataFrame:
 
 def replay_from_timestamp(records: DataFrame, start: dt.datetime | str) -> DataFrame:
     """Records at or after each partition's first offset stamped at or after ``start``."""
-    at = F.lit(start).cast("timestamp")
+    at = utc_instant(start)
     rows = distinct_records(records, "timestamp")
     firsts = (rows.where(F.col("timestamp") >= at).groupBy(*PARTITION)
               .agg(F.min("offset").alias("_start")))
@@ -129,8 +129,8 @@ def offsets_for_times(records: DataFrame, offsets: DataFrame,
     (later hours folded into ``last_hour``), then a suffix minimum over the
     small hour grid gives each hour's answer.
     """
-    lo, hi = F.lit(first_hour).cast("timestamp"), F.lit(last_hour).cast("timestamp")
-    hour = F.least(F.date_trunc("hour", F.col("timestamp")), hi)
+    lo, hi = utc_instant(first_hour), utc_instant(last_hour)
+    hour = F.least(utc_hour(F.col("timestamp")), hi)
     per_hour = (records.where(F.col("timestamp") >= lo)
                 .groupBy(*PARTITION, hour.alias("hour_start"))
                 .agg(F.min("offset").alias("_min")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.text import byte_length
-from tidemark.operators.aggregates import utc_day
+from tidemark.operators.aggregates import utc_day, utc_hour
 from tidemark.operators.records import action_events, distinct_records
 
 # Relative standard deviation of the HyperLogLog++ estimates.
@@ -23,7 +23,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_users_per_hour(records: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact messages and estimated distinct known ids per UTC hour."""
     rows = action_events(records, "timestamp", "id", keep=F.col("id").isNotNull())
-    return rows.groupBy(F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return rows.groupBy(utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("events"),
         F.approx_count_distinct("id", rsd).alias("users_estimate"))
 
@@ -101,6 +101,6 @@ def sampled_hourly_counts(records: DataFrame, rate: float = 0.01, seed: int = 7)
     """
     kept = records.where(sample_fraction(seed, "topic", "partition", "offset") < F.lit(rate))
     rows = distinct_records(kept, "timestamp")
-    return rows.groupBy("topic", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+    return rows.groupBy("topic", utc_hour(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("sampled")).withColumn(
         "estimate", F.col("sampled") / F.lit(rate))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.payload import parse_heartbeat
-from tidemark.operators.aggregates import seconds_between
+from tidemark.operators.aggregates import seconds_between, utc_hour, utc_instant
 from tidemark.operators.ordered import with_previous
 from tidemark.operators.records import action_events, distinct_records, of_topic, with_payload
 from tidemark.schemas import ACTIONS_TOPIC, HEARTBEAT_TOPIC
@@ -48,7 +48,7 @@ def sliding_topic_counts(records: DataFrame, length: str = "10 minutes",
 def windowed_hot_keys(records: DataFrame, share: float = 0.10, min_records: int = 20) -> DataFrame:
     """Id groups holding more than ``share`` of an hour that has ``min_records`` or more."""
     rows = action_events(records, "timestamp", "id")
-    per_id = rows.groupBy(F.date_trunc("hour", "timestamp").alias("window_start"), "id").agg(
+    per_id = rows.groupBy(utc_hour(F.col("timestamp")).alias("window_start"), "id").agg(
         F.count(F.lit(1)).alias("events"))
     # One row per hour of data; joined back instead of a window per hour, so
     # no hour's ids are gathered in one task.
@@ -70,11 +70,11 @@ def hourly_volume_anomalies(records: DataFrame, first_hour: dt.datetime | str,
     The grid has ``24 * days`` rows; counts are reduced to it first, and the
     baseline comes from a self-join of that small grid on the hour of day.
     """
-    start = F.lit(first_hour).cast("timestamp")
-    end = start + F.expr(f"INTERVAL {days} DAYS")
+    start = utc_instant(first_hour)
+    end = start + F.make_interval(hours=F.lit(24 * days))
     rows = distinct_records(of_topic(records, topic), "timestamp")
     counts = (rows.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
-              .groupBy(F.date_trunc("hour", "timestamp").alias("hour"))
+              .groupBy(utc_hour(F.col("timestamp")).alias("hour"))
               .agg(F.count(F.lit(1)).alias("_n")))
     grid = records.sparkSession.range(24 * days).select(
         (start + F.make_interval(hours=F.col("id").cast("int"))).alias("hour"),
