@@ -4,6 +4,7 @@ lookups that change, watermarks. Inputs are small made-up deliveries."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -160,3 +161,17 @@ def test_batch_counts_one_row_per_batch(spark, scratch):
     deliver(spark, BATCH_B + BATCH_A[:1], stage, "b")
     rows = sorted(streams.run_batch_message_counts(_stream(spark, stage), **args).collect())
     assert [(r.batch_id, r.messages, r.users) for r in rows] == [(0, 4, 3), (1, 6, 2)]
+
+
+def test_state_partitions_apply_to_first_start_only(spark, scratch):
+    stage, lookup = f"{scratch}/stage", users(spark, USERS)
+    args = dict(target=f"{scratch}/out", checkpoint=f"{scratch}/ck")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    deliver(spark, BATCH_A, stage, "a")
+    streams.run_user_action_counts(_stream(spark, stage), lookup, state_partitions=3, **args)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    stores = [p for p in os.listdir(f"{scratch}/ck/state/0") if p.isdigit()]
+    assert sorted(stores) == ["0", "1", "2"]
+    deliver(spark, BATCH_B, stage, "b")
+    result = streams.run_user_action_counts(_stream(spark, stage), lookup, **args)
+    assert sum(r["count"] for r in result.collect()) == 10

@@ -44,10 +44,16 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext
+            path = None
     if not path:
         path = spark.conf.get("spark.sql.warehouse.dir") + "/_tidemark"
-        spark.sparkContext.setCheckpointDir(path + "/lineage")
+        try:
+            spark.sparkContext.setCheckpointDir(path + "/lineage")
+        except Exception:  # sessions without a local SparkContext
+            pass
     return path.rstrip("/")
 
 

@@ -62,8 +62,8 @@ def run_running_counts(envelope: DataFrame, target: str, checkpoint: str,
 
 def run_user_action_counts(envelope: DataFrame, users: DataFrame, target: str,
                            checkpoint: str, run_seconds: float | None = None,
-                           keep_id: bool = False,
-        progress: list | None = None) -> DataFrame:
+                           keep_id: bool = False, progress: list | None = None,
+                           state_partitions: int | None = None) -> DataFrame:
     """Running counts per id left-joined to the lookup, emitted whole per batch.
 
     Counting happens before the join, so distinct unknown ids stay separate
@@ -71,7 +71,7 @@ def run_user_action_counts(envelope: DataFrame, users: DataFrame, target: str,
     """
     counts = running_count(action_stream(envelope).select("id"))
     result = enrich_counts(counts, users, keep_key=keep_id)
-    run(snapshot_writer(result, target, checkpoint), run_seconds, progress)
+    run(snapshot_writer(result, target, checkpoint), run_seconds, progress, state_partitions)
     return latest_snapshot(envelope.sparkSession, target,
                            COUNTS_WITH_ID if keep_id else ENRICHED_COUNTS)
 

@@ -25,16 +25,27 @@ from pyspark.sql.types import StructType
 
 
 def run(writer: DataStreamWriter, run_seconds: float | None = None,
-        progress: list | None = None) -> StreamingQuery:
+        progress: list | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Start ``writer``; drain available input, or run ``run_seconds``, then stop.
 
     With a ``progress`` list, the query's per-batch progress reports
-    (``numInputRows``, durations) are appended to it.
+    (``numInputRows``, durations) are appended to it. ``state_partitions``
+    sets the number of state (and shuffle) partitions for a query's first
+    start -- later restarts keep the number stored in the checkpoint -- and
+    the session's own setting is restored once the query has started.
     """
     if run_seconds is None:
-        query = writer.trigger(availableNow=True).start()
-    else:
+        writer = writer.trigger(availableNow=True)
+    session = SparkSession.getActiveSession()
+    previous = None
+    if state_partitions is not None and session is not None:
+        previous = session.conf.get("spark.sql.shuffle.partitions")
+        session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
         query = writer.start()
+    finally:
+        if previous is not None:
+            session.conf.set("spark.sql.shuffle.partitions", previous)
     try:
         query.awaitTermination(run_seconds) if run_seconds is not None \
             else query.awaitTermination()
