@@ -43,3 +43,9 @@ def test_reports_stay_in_the_jvm_and_prune(spark, tables, capsys, name):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "ReadSchema: struct<key:binary,value:binary,topic" not in plan
+
+
+def test_exactly_once_source_needs_no_record_state(tables, capsys):
+    counts = running_count(action_stream(tables.records, dedupe=False).select("id"))
+    plan = _plan(enrich_counts(counts, tables.profiles), capsys)
+    assert plan.count("+- Exchange (") == 1 and "hashpartitioning(id" in plan

@@ -48,12 +48,15 @@ def _consume(args) -> None:
     else:
         envelope = stream_topic_folder(spark, args.folder, topic=args.topic)
     users = load_user_dimension(spark, args.users)
+    # Kafka delivers each offset once under a checkpoint; a folder may hold copies.
+    dedupe = not args.servers
     if args.console:
-        counts = enrich_counts(running_count(action_stream(envelope).select("id")), users)
+        stream = action_stream(envelope, dedupe=dedupe).select("id")
+        counts = enrich_counts(running_count(stream), users)
         run(console_writer(counts, "complete", checkpoint=args.checkpoint), args.run_seconds)
         return
     result = run_user_action_counts(envelope, users, args.target, args.checkpoint,
-                                    run_seconds=args.run_seconds)
+                                    run_seconds=args.run_seconds, dedupe=dedupe)
     result.show(args.show, truncate=False)
 
 

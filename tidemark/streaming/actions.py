@@ -38,16 +38,20 @@ FEED = StructType([USER_PROFILE["user_name"], USER_PROFILE["user_age"],
 
 
 def action_stream(envelope: DataFrame, topic: str = ACTIONS_TOPIC,
-                  keep=None) -> DataFrame:
+                  keep=None, dedupe: bool = True) -> DataFrame:
     """Distinct records of the actions topic with parsed ``id`` and ``action``.
 
     Works on tables and streams. On a stream the record keys seen so far are
     kept in state, so a copy arriving in a later batch is still dropped.
-    ``keep`` filters the de-duplicated rows (filtering earlier would make
+    A checkpointed Kafka subscription already delivers each offset once;
+    ``dedupe=False`` skips that per-record state for such sources. ``keep``
+    filters the rows after de-duplication (filtering earlier would make
     Catalyst evaluate the parse twice).
     """
     rows = with_payload(of_topic(envelope, topic)).select(
-        *RECORD_KEY, "timestamp", "id", "action").dropDuplicates(RECORD_KEY)
+        *RECORD_KEY, "timestamp", "id", "action")
+    if dedupe:
+        rows = rows.dropDuplicates(RECORD_KEY)
     return rows if keep is None else rows.where(keep)
 
 
@@ -63,13 +67,16 @@ def run_running_counts(envelope: DataFrame, target: str, checkpoint: str,
 def run_user_action_counts(envelope: DataFrame, users: DataFrame, target: str,
                            checkpoint: str, run_seconds: float | None = None,
                            keep_id: bool = False, progress: list | None = None,
-                           state_partitions: int | None = None) -> DataFrame:
+                           state_partitions: int | None = None,
+                           dedupe: bool = True) -> DataFrame:
     """Running counts per id left-joined to the lookup, emitted whole per batch.
 
     Counting happens before the join, so distinct unknown ids stay separate
-    ``(null, null, count)`` rows and the hot id is one state row.
+    ``(null, null, count)`` rows and the hot id is one state row. With
+    ``dedupe=False`` (exactly-once sources such as Kafka) the only state is
+    one count per id.
     """
-    counts = running_count(action_stream(envelope).select("id"))
+    counts = running_count(action_stream(envelope, dedupe=dedupe).select("id"))
     result = enrich_counts(counts, users, keep_key=keep_id)
     run(snapshot_writer(result, target, checkpoint), run_seconds, progress, state_partitions)
     return latest_snapshot(envelope.sparkSession, target,
