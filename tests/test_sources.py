@@ -70,3 +70,25 @@ def test_kafka_options():
     sink = kafka_sink_options("broker:9092", "out", retries=5)
     assert sink["kafka.retries"] == "5" and sink["topic"] == "out"
     assert sink["kafka.enable.idempotence"] == "true"
+
+
+def test_streamed_events_equal_generated_rows(spark, scratch):
+    from tidemark.sources.generate import stream_action_events
+    from tidemark.streaming.run import append_writer, run
+    stream = stream_action_events(spark, rows_per_batch=500, seed=9)
+    run(append_writer(stream, f"{scratch}/out", f"{scratch}/ck"), run_seconds=8)
+    got = spark.read.parquet(f"{scratch}/out")
+    n = got.count()
+    assert n >= 500 and n % 500 == 0
+    want = generate_action_events(spark, n, seed=9)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_lookup_from_rows_or_path(spark, scratch):
+    from tidemark.sources.tables import lookup_table
+    # A made-up two-row lookup.
+    rows = [(1, "Ada", 31), (2, None, None)]
+    in_memory = lookup_table(spark, rows)
+    in_memory.write.parquet(f"{scratch}/users")
+    assert sorted(map(tuple, lookup_table(spark, f"{scratch}/users").collect()),
+                  key=repr) == sorted(rows, key=repr)

@@ -26,6 +26,25 @@ def generate_action_events(spark: SparkSession, rows: int, ids: int = 5, length:
     """``rows`` events ``(seq, id, action)``: id uniform in [0, ids), action of
     ``length`` characters drawn uniformly from A-Z and 0-9."""
     seq = spark.range(0, rows, numPartitions=partitions).withColumnRenamed("id", "seq")
+    return action_events_for(seq, ids, length, seed)
+
+
+def stream_action_events(spark: SparkSession, rows_per_batch: int, ids: int = 5,
+                         length: int = 20, seed: int = 42) -> DataFrame:
+    """An endless stream of the same events, ``rows_per_batch`` per micro-batch.
+
+    Built on Spark's ``rate-micro-batch`` source, whose ``value`` counts up
+    from 0, so row ``seq`` of the stream equals row ``seq`` of
+    :func:`generate_action_events` with the same parameters.
+    """
+    seq = (spark.readStream.format("rate-micro-batch")
+           .option("rowsPerBatch", str(rows_per_batch)).load()
+           .select(F.col("value").alias("seq")))
+    return action_events_for(seq, ids, length, seed)
+
+
+def action_events_for(seq: DataFrame, ids: int, length: int, seed: int) -> DataFrame:
+    """Events for a table or stream of ``seq`` numbers."""
     alphabet = F.lit(ACTION_ALPHABET)
     positions = F.sequence(F.lit(0), F.lit(length - 1))
     chars = F.transform(positions, lambda i: F.substring(

@@ -32,6 +32,17 @@ def load_user_dimension(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.USER_PROFILE).parquet(path)
 
 
+def lookup_table(spark: SparkSession, source, schema=schemas.USER_PROFILE) -> DataFrame:
+    """A typed lookup from in-memory rows (a list of tuples) or a Parquet path.
+
+    Small hand-made lookups are convenient in tests and demos; at scale the
+    lookup is read from storage with the same declared schema.
+    """
+    if isinstance(source, str):
+        return spark.read.schema(schema).parquet(source)
+    return spark.createDataFrame(list(source), schema)
+
+
 def read_send_receipts(spark: SparkSession, path: str) -> DataFrame:
     """The producers' delivery log, one row per send attempt."""
     return spark.read.schema(schemas.SEND_RECEIPT).parquet(path)

@@ -83,6 +83,14 @@ def publish_to_kafka(messages: DataFrame, servers: str, topic: str, retries: int
 _INDEX_BITS = 33
 
 
+def publish_stream_to_kafka(messages: DataFrame, servers: str, topic: str, checkpoint: str,
+                            retries: int = 5):
+    """Writer that publishes a streaming ``value`` table to Kafka, checkpointed."""
+    return (messages.writeStream.format("kafka")
+            .options(**kafka_sink_options(servers, topic, retries))
+            .option("checkpointLocation", checkpoint))
+
+
 def publish_to_folder(messages: DataFrame, folder: str, topic: str, publish_id: int) -> str:
     """Append ``value`` rows to a Parquet topic folder, exactly once per ``publish_id``.
 
