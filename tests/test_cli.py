@@ -29,3 +29,13 @@ def test_produce_consume_report(spark, scratch, capsys):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     main(["report", "topic_delivery_report", "--tables", root, "--out", f"{scratch}/report"])
     assert spark.read.parquet(f"{scratch}/report").count() == 3
+
+
+def test_console_consumer_runs(spark, scratch):
+    topic, users = f"{scratch}/topic", f"{scratch}/users"
+    # A made-up one-row lookup.
+    spark.createDataFrame([(1, "u1", 20)], USER_PROFILE).write.parquet(users)
+    main(["produce", "--count", "20", "--folder", topic, "--publish-id", "3"])
+    main(["consume", "--folder", topic, "--users", users, "--checkpoint", f"{scratch}/ck",
+          "--console"])
+    assert os.path.isdir(f"{scratch}/ck/commits")
