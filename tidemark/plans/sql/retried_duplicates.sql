@@ -1,9 +1,8 @@
-, recs AS (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM records
-           WHERE value IS NOT NULL),
-groups AS (SELECT topic, value, "timestamp", count(*) AS copies FROM recs GROUP BY ALL
-           HAVING count(*) >= 2)
-SELECT s.producer_id, s.seq, s."partition", s."offset", g.copies
-FROM receipts s
-JOIN recs r USING (topic, "partition", "offset")
-JOIN groups g ON g.topic = r.topic AND g.value = r.value AND g."timestamp" = r."timestamp"
-WHERE s.acked_at IS NOT NULL
+, recs AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN value IS NOT NULL
+              THEN count(*) OVER (PARTITION BY topic, value, "timestamp") END AS copies
+  FROM (SELECT DISTINCT topic, "partition", "offset", value, "timestamp" FROM records))
+SELECT s.producer_id, s.seq, s."partition", s."offset", r.copies
+FROM receipts s JOIN recs r USING (topic, "partition", "offset")
+WHERE s.acked_at IS NOT NULL AND r.copies >= 2

@@ -1,8 +1,10 @@
 , named AS (SELECT DISTINCT "partition", "offset" FROM receipts
             WHERE acked_at IS NOT NULL AND topic = 'member-actions'),
-acked AS (SELECT a.* FROM actions a JOIN named USING ("partition", "offset")),
-unacked AS (SELECT a.* FROM actions a ANTI JOIN named USING ("partition", "offset"))
-SELECT u."partition", u."offset", u."timestamp",
-       EXISTS (SELECT 1 FROM acked k WHERE k.value = u.value AND k."timestamp" = u."timestamp")
-         AS has_twin
-FROM unacked u
+marked AS (
+  SELECT a."partition", a."offset", a."timestamp", a.value, n."offset" IS NOT NULL AS acked
+  FROM actions a LEFT JOIN named n USING ("partition", "offset")),
+twinned AS (
+  SELECT *, value IS NOT NULL AND bool_or(acked) OVER (PARTITION BY value, "timestamp") AS twin
+  FROM marked)
+SELECT "partition", "offset", "timestamp", coalesce(twin, false) AS has_twin
+FROM twinned WHERE NOT acked
