@@ -10,7 +10,6 @@ import pytest
 
 from compare import duck_rows
 from tidemark import jobs
-from tidemark.plans.reference import reference_sql
 
 
 @pytest.fixture(scope="module")
