@@ -1,4 +1,5 @@
-"""Connected components of a bipartite graph by alternating min-label propagation.
+"""Connected components of a bipartite graph by min-label propagation with
+pointer jumping.
 
 Nodes of one side (``left``, e.g. user ids) are linked through shared nodes
 of the other side (``right``, e.g. action codes). No pairs are formed within
@@ -7,9 +8,16 @@ left nodes, then per left node the smallest label of its right nodes. Both
 steps are partially aggregated group-bys, so a right node shared by many
 left nodes costs one row per task, not a quadratic set of pairs.
 
-The loop stops when no label changes; its length is bounded by the graph
-diameter. Lineage is cut every round with ``checkpoint()`` into the
-session's shared checkpoint folder, so a lost executor replays one round.
+Every label is itself a left node of the same component, so each round then
+replaces a node's new label ``p`` by the label ``p`` held before the round
+(pointer jumping). A chain of ``n`` nodes then settles in about ``log2 n``
+rounds instead of ``n``. The lookup is an equi-join on the label, which is
+one hot key for a large component; the other side holds one row per node,
+so AQE's skew handling splits the hot side without copying rows across keys.
+
+The loop stops when no label changes. Lineage is cut every round with
+``checkpoint()`` into the session's shared checkpoint folder, so a lost
+executor replays one round.
 """
 
 from __future__ import annotations
@@ -31,9 +39,13 @@ def connected_components(edges: DataFrame, left: str, right: str,
                     .agg(F.min("_label").alias("_rlabel")))
         updated = (links.join(by_right, on=right).groupBy(left)
                    .agg(F.min("_rlabel").alias("_new")))
-        changed = (labels.join(updated, on=left)
-                   .where(F.col("_new") < F.col("_label")).limit(1).count())
-        labels = updated.withColumnRenamed("_new", "_label").checkpoint()
+        parents = labels.select(F.col(left).alias("_new"), F.col("_label").alias("_jump"))
+        jumped = (updated.join(parents, on="_new")
+                  .select(left, F.least("_new", "_jump").alias("_label"))
+                  .checkpoint())
+        changed = (labels.join(jumped.withColumnRenamed("_label", "_next"), on=left)
+                   .where(F.col("_next") < F.col("_label")).limit(1).count())
+        labels = jumped
         if changed == 0:
             break
     else:
