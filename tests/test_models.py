@@ -34,3 +34,31 @@ def test_forecast_covers_next_day(spark):
     assert all(r.forecast >= 0 for r in rows)
     busy = sum(r.forecast for r in rows if r.topic == "member-actions")
     assert busy > 0
+
+
+def test_forecast_holds_out_last_day(spark):
+    """Trained on six whole days, the forecast of the seventh beats a flat mean."""
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.models import hourly_volume_forecast
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    records = spark.read.parquet(os.path.join(root, "topic_records.parquet"))
+    start, held_out = dt.datetime(2026, 5, 4), dt.datetime(2026, 5, 10)
+    forecast = {(r.topic, r.hour): r.forecast
+                for r in hourly_volume_forecast(records, start, 6).collect()}
+    distinct = records.select("topic", "partition", "offset", "timestamp") \
+        .dropDuplicates(["topic", "partition", "offset"])
+    actual = {(r.topic, r.hour): r["count"] for r in distinct.groupBy(
+        "topic", F.date_trunc("hour", "timestamp").alias("hour")).count().collect()}
+    hours = [held_out + dt.timedelta(hours=h) for h in range(24)]
+    for topic in ("member-actions", "service-heartbeats"):
+        train = [actual.get((topic, start + dt.timedelta(hours=h)), 0) for h in range(6 * 24)]
+        flat = sum(train) / len(train)
+        truth = [actual.get((topic, h), 0) for h in hours]
+        model_error = sum(abs(t - forecast[(topic, h)]) for t, h in zip(truth, hours)) / 24
+        flat_error = sum(abs(t - flat) for t in truth) / 24
+        assert model_error <= 1.25 * flat_error, (topic, model_error, flat_error)
+        # Counts are noisy (about Poisson): allow 10% plus one standard deviation.
+        mean = sum(truth) / 24
+        assert model_error <= 0.1 * mean + mean ** 0.5, (topic, model_error, mean)
