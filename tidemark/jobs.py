@@ -195,8 +195,7 @@ def parsed_action_events(spark: SparkSession, root: str) -> DataFrame:
 def valid_action_events(spark: SparkSession, root: str) -> DataFrame:
     """Well-formed action messages, written next to a quarantine table of the rest."""
     work = run_dir(spark, "valid_action_events")
-    return payloads.split_valid(_tables(spark, root).records, f"{work}/valid",
-                                f"{work}/quarantine")[0]
+    return payloads.split_valid(_tables(spark, root).records, f"{work}/split")[0]
 
 
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
