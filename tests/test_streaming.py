@@ -12,6 +12,7 @@ from streaming_inputs import T0, action, deliver, envelope_rows, users
 from tidemark.sources.topics import stream_topic_folder
 from tidemark.streaming import actions as streams
 from tidemark.streaming import records as record_streams
+from tidemark.streaming.run import STATE_DEFAULTS
 
 USERS = [(1, "Ada", 31), (2, "Bo", 45), (3, "Cy", 27)]
 BATCH_A = envelope_rows([action(1), action(1), action(2), action(0)], first_offset=0)
@@ -175,3 +176,25 @@ def test_state_partitions_apply_to_first_start_only(spark, scratch):
     deliver(spark, BATCH_B, stage, "b")
     result = streams.run_user_action_counts(_stream(spark, stage), lookup, **args)
     assert sum(r["count"] for r in result.collect()) == 10
+
+
+def test_state_settings_filled_only_where_unset(spark, scratch):
+    stage, lookup = f"{scratch}/stage", users(spark, USERS)
+    saved = {key: spark.conf.get(key, None) for key in STATE_DEFAULTS}
+    try:
+        for key in STATE_DEFAULTS:
+            spark.conf.unset(key)
+        deliver(spark, BATCH_A, stage, "a")
+        result = streams.run_user_action_counts(_stream(spark, stage), lookup,
+                                                target=f"{scratch}/out",
+                                                checkpoint=f"{scratch}/ck")
+        assert sum(r["count"] for r in result.collect()) == 4
+        # The session is left as it was; the query kept its state in RocksDB.
+        assert all(spark.conf.get(key, None) is None for key in STATE_DEFAULTS)
+        files = [name for root, _, names in os.walk(f"{scratch}/ck/state") for name in names]
+        assert any(name.endswith(".changelog") for name in files)
+        assert not any(name.endswith(".delta") for name in files)
+    finally:
+        for key, value in saved.items():
+            if value is not None:
+                spark.conf.set(key, value)

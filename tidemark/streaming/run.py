@@ -23,6 +23,17 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
+# State settings for a query whose session leaves them unset: state in
+# RocksDB (on local disk, not the executor heap), changelog checkpoints and no
+# per-write row counting. Spark keeps the provider in the checkpoint, so a
+# restart uses what the first start chose.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def run(writer: DataStreamWriter, run_seconds: float | None = None,
         progress: list | None = None, state_partitions: int | None = None) -> StreamingQuery:
@@ -31,21 +42,30 @@ def run(writer: DataStreamWriter, run_seconds: float | None = None,
     With a ``progress`` list, the query's per-batch progress reports
     (``numInputRows``, durations) are appended to it. ``state_partitions``
     sets the number of state (and shuffle) partitions for a query's first
-    start -- later restarts keep the number stored in the checkpoint -- and
-    the session's own setting is restored once the query has started.
+    start -- later restarts keep the number stored in the checkpoint.
+    ``STATE_DEFAULTS`` fill in state settings the session leaves unset. The
+    session's own settings are restored once the query has started.
     """
     if run_seconds is None:
         writer = writer.trigger(availableNow=True)
     session = SparkSession.getActiveSession()
-    previous = None
-    if state_partitions is not None and session is not None:
-        previous = session.conf.get("spark.sql.shuffle.partitions")
-        session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    overrides: dict[str, str] = {}
+    if session is not None:
+        overrides = {key: value for key, value in STATE_DEFAULTS.items()
+                     if session.conf.get(key, None) is None}
+        if state_partitions is not None:
+            overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: session.conf.get(key, None) for key in overrides}
+    for key, value in overrides.items():
+        session.conf.set(key, value)
     try:
         query = writer.start()
     finally:
-        if previous is not None:
-            session.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            if value is None:
+                session.conf.unset(key)
+            else:
+                session.conf.set(key, value)
     try:
         query.awaitTermination(run_seconds) if run_seconds is not None \
             else query.awaitTermination()
