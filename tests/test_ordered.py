@@ -7,12 +7,12 @@ slice boundaries, slice bases), which ordinary test sizes never reach.
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordered import with_previous, with_row_number, with_running_sum
+from tidemark.operators.ordered import sliced, with_previous, with_row_number, with_running_sum
 
 
 def _rows(seed: int):
@@ -87,3 +87,32 @@ def test_sessions_match_plain_python(spark, target):
             expected[(g, tie)] = session
             prev = ts
     assert got == expected
+
+
+def test_outlier_position_does_not_unbalance_slices(spark):
+    # A hot group with bursty positions and one far-off position (a bad clock).
+    rng = random.Random(3)
+    rows = [("hot", rng.choice([rng.randint(0, 50), rng.randint(1000, 1010)]), i, 1)
+            for i in range(2000)]
+    rows.append(("hot", 10 ** 9, 5000, 1))
+    rows += [("cold", i, 6000 + i, 1) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, pos long, tie int, val int")
+    target = 100
+    sizes = Counter(r._slice for r in sliced(df, ["g"], F.col("pos"), target)
+                    .where("g = 'hot'").collect())
+    # Equal-width ranges would put all but one row in slice 0.
+    assert len(sizes) >= 10
+    assert max(sizes.values()) <= 2.5 * target
+    prev, number, running = _expected(rows)
+    got_n = {(r.g, r.tie): r.n for r in with_row_number(
+        df, ["g"], ["pos", "tie"], position=F.col("pos"), target_rows=target).collect()}
+    got_prev = {(r.g, r.tie): r.prev_pos for r in with_previous(
+        df, ["g"], ["pos", "tie"], ["pos"], position=F.col("pos"), target_rows=target).collect()}
+    assert got_n == number
+    assert got_prev == prev
+
+
+def test_no_hot_group_leaves_one_slice(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "g string, pos int")
+    rows = sliced(df, ["g"], F.col("pos"), target_rows=10).collect()
+    assert {(r._slice, r._hot) for r in rows} == {(0, False)}
