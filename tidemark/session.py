@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 # Settings every tidemark job expects. AQE re-plans joins and coalesces
 # partitions at run time; RocksDB keeps large streaming state off the heap.
 # Counting state rows would cost RocksDB a read before every write, so
-# progress reports show no state row totals.
+# progress reports show no state row totals. Checkpoints that cut lineage
+# inside a job are removed by Spark once nothing on the driver refers to them.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -20,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
