@@ -6,7 +6,7 @@
    run until each slot has a value, so long texts stop after a few.
 2. *Copies.* Texts with equal shingle sets are one node from here on.
 3. *Bands.* 25 bands of 5 slots put similar nodes in common buckets; a pair
-   at similarity 0.85 shares none with probability below 1e-6.
+   at similarity 0.85 shares none with probability below 1e-6, one at 0.8 with 5e-5.
 4. *Clusters.* A streaming pass over each bucket compares signatures with a few
    leaders only. The share of unequal slots is a metric, so the triangle
    inequality bounds how far a node linked to a leader's follower can lie from
@@ -33,10 +33,8 @@ from tidemark.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from tidemark.operators.components import connected_components
 
 SLOTS, BANDS, ROWS = 128, 25, 5
-#: Slots that agree: at least so many for a link at 0.85 (4.5 standard deviations
-#: below it), for a leader's follower, and for a member of the leader's cluster.
-LINKED, FOLLOWS = 90, 102
-JOINS = LINKED + FOLLOWS - SLOTS
+#: Slots of a leader's signature that a member must share to follow it.
+FOLLOWS = 102
 BLOCK = 1024
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -97,9 +95,13 @@ def _sketch(width: int):
 
 
 class _Leaders:
-    """Leaders of one bucket, and which of them belong to one cluster."""
+    """Leaders of one bucket, and which of them belong to one cluster.
 
-    def __init__(self) -> None:
+    ``joins``: slots shared with a leader from which on a member belongs to its cluster.
+    """
+
+    def __init__(self, joins: int) -> None:
+        self.joins = joins
         self.ids: list[int] = []
         self.slots: list[np.ndarray] = []
         self.parent: list[int] = []
@@ -122,7 +124,7 @@ class _Leaders:
             self.parent.append(len(self.parent))
             agree.append((slots == slots[i]).sum(axis=1))
             alone &= agree[-1] < FOLLOWS
-        near = np.stack(agree, axis=1) >= JOINS
+        near = np.stack(agree, axis=1) >= self.joins
         nearest = near.argmax(axis=1)
         for i, leader in enumerate(nearest.tolist()):
             if ids[i] != self.ids[leader]:
@@ -140,18 +142,24 @@ def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
         [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["node", "hub"])
 
 
-def _cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bucket, leaders = None, _Leaders()
-    for batch in batches:
-        links: set[tuple[int, int]] = set()
-        for key, rows in sorted_runs([batch], ["band"]):
-            if key != bucket:
-                bucket, leaders = key, _Leaders()
-            ids = rows.column("node").to_pylist()
-            slots = np.frombuffer(b"".join(rows.column("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
-            for i in range(0, len(ids), BLOCK):
-                links.update(leaders.add(ids[i:i + BLOCK], slots[i:i + BLOCK]))
-        yield _pairs(list(links))
+def _cluster(percent: int):
+    # Slots that a linked pair shares at least: its expected number less 4.5 standard deviations.
+    share = percent / 100
+    together = int(SLOTS * share - 4.5 * (SLOTS * share * (1 - share)) ** 0.5)
+
+    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, leaders = None, _Leaders(0)
+        for batch in batches:
+            links: set[tuple[int, int]] = set()
+            for key, rows in sorted_runs([batch], ["band"]):
+                if key != bucket:
+                    bucket, leaders = key, _Leaders(FOLLOWS + together - SLOTS)
+                ids = rows.column("node").to_pylist()
+                slots = np.frombuffer(b"".join(rows.column("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
+                for i in range(0, len(ids), BLOCK):
+                    links.update(leaders.add(ids[i:i + BLOCK], slots[i:i + BLOCK]))
+            yield _pairs(list(links))
+    return cluster
 
 
 def linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -218,8 +226,8 @@ def near_copy_groups(documents: DataFrame, width: int = 3, percent: int = 85) ->
     with nothing. Rows that repeat a doc_id are one document with several
     texts. A row without doc_id belongs to the group of its copies, if any.
     """
-    if not 85 <= percent <= 100:
-        raise ValueError("the bands find links of 85 % and more")
+    if not 80 <= percent <= 100:
+        raise ValueError("the bands find links of 80 % and more")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     sketches = write_once(texts.mapInArrow(
         _sketch(width), "doc_id long, n_shingles long, set_key binary, slots binary, bands array<long>"),
@@ -231,7 +239,7 @@ def near_copy_groups(documents: DataFrame, width: int = 3, percent: int = 85) ->
     in_band = nodes.select("node", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = in_band.join(shared, "band").join(nodes.select("node", "slots"), "node")
-    ties = members.repartition("band").sortWithinPartitions("band").mapInArrow(_cluster, "node long, hub long")
+    ties = members.repartition("band").sortWithinPartitions("band").mapInArrow(_cluster(percent), "node long, hub long")
     clusters = connected_components(_with_hubs(ties), "node", "hub")
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     compared = (
@@ -252,10 +260,10 @@ def near_copy_groups(documents: DataFrame, width: int = 3, percent: int = 85) ->
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def without_near_copies(documents: DataFrame) -> DataFrame:
+def without_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one document of each group of near copies: the one with the smallest doc_id.
 
     Rows without doc_id stay.
     """
-    dropped = near_copy_groups(documents).where("not kept and doc_id is not null").select("doc_id").distinct()
+    dropped = near_copy_groups(documents, width, percent).where("not kept and doc_id is not null").select("doc_id").distinct()
     return documents.join(write_once(dropped, "near_copies/dropped"), "doc_id", "left_anti").select(*documents.columns)

@@ -45,10 +45,11 @@ def measured(documents: DataFrame, text: str = "text") -> DataFrame:
     bare = F.btrim(body, F.lit(SPACE))
     words = F.when(bare != "", F.split(bare, "[\\x20\\x09-\\x0D]+")).otherwise(F.array().cast("array<string>"))
     lines = F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
+    kept = lambda removed: F.char_length(F.regexp_replace(body, removed, "")).cast("long")
     out = (documents
-           .withColumn("word_chars", F.char_length(F.translate(body, SPACE, "")).cast("long"))
-           .withColumn("n_capitals", F.char_length(F.regexp_replace(body, "\\P{Lu}+", "")).cast("long"))
-           .withColumn("n_symbols", (F.char_length(body) - F.char_length(F.translate(body, "#*$%&|<>", ""))).cast("long"))
+           .withColumn("word_chars", kept("[\\x20\\x09-\\x0D]+"))
+           .withColumn("n_capitals", kept("\\P{Lu}+"))
+           .withColumn("n_symbols", kept("[^#*$%&|<>]+"))
            .withColumn("_lines", lines)
            .withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
            .withColumn("n_words", F.size("_words").cast("long"))
@@ -59,23 +60,21 @@ def measured(documents: DataFrame, text: str = "text") -> DataFrame:
 
 def _repeated_words(df: DataFrame) -> DataFrame:
     """Words that lie in a ``WINDOW``-word window which the text holds twice or more."""
-    none = F.array().cast("array<bigint>")
-    windows = F.when(
-        F.size("_words") >= WINDOW,
-        F.transform(F.sequence(F.lit(0), F.size("_words") - WINDOW),
-                    lambda i: F.xxhash64(*[F.get("_words", i + k) for k in range(WINDOW)]))).otherwise(none)
+    # Hashes of two words, then of two pairs, then of two fours make those of eight.
+    pair = lambda column, apart: F.zip_with(column, F.slice(column, apart + 1, F.size(column)), lambda a, b: F.xxhash64(a, b))
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     placed = F.when(repeats, F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("at")))))
     twice = F.filter("_placed", lambda x, i: (F.get("_placed", i - 1)["h"] == x["h"])
                      | (F.get("_placed", i + 1)["h"] == x["h"]))
     # A window adds its words up to the next repeated window's first word.
     added = F.zip_with("_at", F.slice("_at", 2, F.size("_at")), lambda a, b: F.coalesce(F.least(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
-    return (df.withColumn("_windows", windows)
+    return (df.withColumn("_two", pair("_words", 1)).withColumn("_four", pair("_two", 2))
+            .withColumn("_windows", F.slice(pair("_four", 4), 1, F.greatest(F.size("_words") - WINDOW + 1, F.lit(0))))
             .withColumn("_placed", placed)
             .withColumn("_at", F.sort_array(F.transform(twice, lambda x: x["at"])))
             .withColumn("n_repeat_words", F.coalesce(
                 F.aggregate(added, F.lit(0), lambda total, x: total + x), F.lit(0)).cast("long"))
-            .drop("_windows", "_placed", "_at"))
+            .drop("_two", "_four", "_windows", "_placed", "_at"))
 
 
 def with_failures(measurements: DataFrame) -> DataFrame:
@@ -111,4 +110,8 @@ def ablation(ledger: DataFrame, policy: str) -> DataFrame:
 def passing(documents: DataFrame, policy: str) -> DataFrame:
     """The documents that keep to a policy, with their columns as they are."""
     whole = documents.select(F.struct(*documents.columns).alias("_document"), "text")
-    return with_failures(measured(whole)).where(~fails(policy)).select("_document.*")
+    ledger = with_failures(measured(whole))
+    # A filter would be moved below the measurements and repeat them for each
+    # mention; it stays above a column that isn't a function of the row alone.
+    once = F.when(F.monotonically_increasing_id() >= 0, F.col("failed"))
+    return ledger.withColumn("failed", once).where(~fails(policy)).select("_document.*")
