@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import quality_rules
+from tidemark.llm import fuzzy_lines, quality_rules
 from tidemark.llm.bit_planes import read_token_corpus, write_token_corpus
 from tidemark.llm.curve_packing import packed_sequences
 from tidemark.llm.exact_copies import exact_copy_groups
@@ -34,6 +34,12 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
     return with_surrogates(read_documents(spark, folder), os.environ.get("SURROGATE_KEY", "trial"))
 
 
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, its lines that equal or nearly equal an earlier line of the corpus."""
+    ship_package(spark)
+    return fuzzy_lines.repeated_lines(read_documents(spark, folder))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix to target weights takes."""
     return mixed_documents(read_documents(spark, folder)).select(

@@ -21,7 +21,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,30 +33,30 @@ from tidemark.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from tidemark.operators.components import connected_components
 
 SLOTS, BANDS, ROWS = 128, 25, 5
-#: Slots of a leader's signature that a member must share to follow it.
-FOLLOWS = 102
+#: Share of a leader's slots that a member must have to follow it.
+FOLLOWS = 0.8
 BLOCK = 1024
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
-def signatures(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """SuperMinHash of each set: one row of ``SLOTS`` values, all-ones where the set is empty."""
+def signatures(shingles: np.ndarray, bounds: np.ndarray, slots: int = SLOTS) -> np.ndarray:
+    """SuperMinHash of each set: one row of ``slots`` values (a power of two), all-ones where the set is empty."""
     texts = len(bounds) - 1
-    best = np.full(texts * SLOTS, _EMPTY)
+    best = np.full(texts * slots, _EMPTY)
     owner = np.repeat(np.arange(texts), np.diff(bounds))
     turn = mix(shingles ^ np.uint64(0x5851F42D4C957F2D))
-    slot = (turn & np.uint64(SLOTS - 1)).astype(np.int64)
-    step = ((turn >> np.uint64(8)) & np.uint64(SLOTS - 1) | np.uint64(1)).astype(np.int64)
-    for level in range(SLOTS):
+    slot = (turn & np.uint64(slots - 1)).astype(np.int64)
+    step = ((turn >> np.uint64(8)) & np.uint64(slots - 1) | np.uint64(1)).astype(np.int64)
+    for level in range(slots):
         rank = mix(shingles + np.uint64((level + 1) * 0xD1342543DE82EF95 % 2**64)) >> np.uint64(7)
-        np.minimum.at(best, owner * SLOTS + slot, rank | np.uint64(level << 57))
-        going = (best.reshape(texts, SLOTS) == _EMPTY).any(axis=1)[owner]
+        np.minimum.at(best, owner * slots + slot, rank | np.uint64(level << 57))
+        going = (best.reshape(texts, slots) == _EMPTY).any(axis=1)[owner]
         if not going.any():
             break
         if not going.all():
             shingles, owner, slot, step = shingles[going], owner[going], slot[going], step[going]
-        slot = (slot + step) & (SLOTS - 1)
-    return best.reshape(texts, SLOTS)
+        slot = (slot + step) & (slots - 1)
+    return best.reshape(texts, slots)
 
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
@@ -97,11 +97,12 @@ def _sketch(width: int):
 class _Leaders:
     """Leaders of one bucket, and which of them belong to one cluster.
 
-    ``joins``: slots shared with a leader from which on a member belongs to its cluster.
+    ``follows`` and ``joins``: slots shared with a leader from which on a member
+    follows it, or belongs to its cluster.
     """
 
-    def __init__(self, joins: int) -> None:
-        self.joins = joins
+    def __init__(self, follows: int, joins: int) -> None:
+        self.follows, self.joins = follows, joins
         self.ids: list[int] = []
         self.slots: list[np.ndarray] = []
         self.parent: list[int] = []
@@ -116,14 +117,14 @@ class _Leaders:
         agree = [(slots == leader).sum(axis=1) for leader in self.slots]
         alone = np.ones(len(ids), dtype=bool)
         for column in agree:
-            alone &= column < FOLLOWS
+            alone &= column < self.follows
         while alone.any():
             i = int(alone.argmax())
             self.ids.append(ids[i])
             self.slots.append(slots[i])
             self.parent.append(len(self.parent))
             agree.append((slots == slots[i]).sum(axis=1))
-            alone &= agree[-1] < FOLLOWS
+            alone &= agree[-1] < self.follows
         near = np.stack(agree, axis=1) >= self.joins
         nearest = near.argmax(axis=1)
         for i, leader in enumerate(nearest.tolist()):
@@ -142,22 +143,23 @@ def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
         [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["node", "hub"])
 
 
-def _cluster(percent: int):
+def _cluster(percent: int, slots: int):
     # Slots that a linked pair shares at least: its expected number less 4.5 standard deviations.
     share = percent / 100
-    together = int(SLOTS * share - 4.5 * (SLOTS * share * (1 - share)) ** 0.5)
+    together = int(slots * share - 4.5 * (slots * share * (1 - share)) ** 0.5)
+    follows = int(FOLLOWS * slots)
 
     def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bucket, leaders = None, _Leaders(0)
+        bucket, leaders = None, _Leaders(0, 0)
         for batch in batches:
             links: set[tuple[int, int]] = set()
             for key, rows in sorted_runs([batch], ["band"]):
                 if key != bucket:
-                    bucket, leaders = key, _Leaders(FOLLOWS + together - SLOTS)
+                    bucket, leaders = key, _Leaders(follows, follows + together - slots)
                 ids = rows.column("node").to_pylist()
-                slots = np.frombuffer(b"".join(rows.column("slots").to_pylist()), np.uint8).reshape(-1, SLOTS)
+                held = np.frombuffer(b"".join(rows.column("slots").to_pylist()), np.uint8).reshape(-1, slots)
                 for i in range(0, len(ids), BLOCK):
-                    links.update(leaders.add(ids[i:i + BLOCK], slots[i:i + BLOCK]))
+                    links.update(leaders.add(ids[i:i + BLOCK], held[i:i + BLOCK]))
             yield _pairs(list(links))
     return cluster
 
@@ -195,7 +197,7 @@ def _stars(ids: np.ndarray, left: np.ndarray, right: np.ndarray, near: np.ndarra
         label = new
 
 
-def _verify(width: int, percent: int):
+def _verify(shingles: Callable, percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (_, one, two), rows in sorted_groups(batches, ["cluster", "one", "two"]):
             ids, block = (np.array(rows.column(c).to_pylist()) for c in ("node", "block"))
@@ -204,7 +206,7 @@ def _verify(width: int, percent: int):
                 continue
             sets: list[np.ndarray] = []
             for _, data, offsets in text_slices(pa.concat_arrays(rows.column("text").chunks)):
-                values, bounds = shingle_hashes(*word_hashes(data, offsets), width)
+                values, bounds = shingles(data, offsets)
                 sets += np.split(values, bounds[1:-1])
             yield _pairs(_stars(ids, left, right, linked(sets, left, right, percent)))
     return verify
@@ -216,6 +218,32 @@ def _with_hubs(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("node", "hub"), itself)))
 
 
+def similar_groups(nodes: DataFrame, texts: DataFrame, shingles: Callable, percent: int, slots: int = SLOTS) -> DataFrame:
+    """``node, component`` of the nodes that are linked with another one.
+
+    ``nodes`` has ``node, slots, bands`` (signature bytes and bucket keys) and
+    ``texts`` has ``node, text``. ``shingles`` turns a slice of texts into sets,
+    of which linked ones share ``percent`` % of their union or more.
+    """
+    in_band = nodes.select("node", F.explode("bands").alias("band"))
+    shared = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    members = in_band.join(shared, "band").join(nodes.select("node", "slots"), "node")
+    ties = members.repartition("band").sortWithinPartitions("band").mapInArrow(_cluster(percent, slots), "node long, hub long")
+    clusters = connected_components(_with_hubs(ties), "node", "hub")
+    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    compared = (
+        clusters.join(blocks, "component")
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("node", F.col("component").alias("cluster"), "block",
+                F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
+    keys = ["cluster", "one", "two"]
+    links = (texts.join(compared, "node")
+             .repartition(*keys).sortWithinPartitions(*keys)
+             .mapInArrow(_verify(shingles, percent), "node long, hub long"))
+    return connected_components(_with_hubs(links), "node", "hub")
+
+
 def near_copy_groups(documents: DataFrame, width: int = 3, percent: int = 85) -> DataFrame:
     """One row per row of ``documents``: ``doc_id, n_shingles, component_id, kept``.
 
@@ -236,23 +264,8 @@ def near_copy_groups(documents: DataFrame, width: int = 3, percent: int = 85) ->
         sketches.where("set_key is not null").groupBy("set_key")
         .agg(F.min("doc_id").alias("node"), F.min_by(F.struct("slots", "bands"), "doc_id").alias("of"))
         .where("node is not null").select("set_key", "node", "of.*"), "near_copies/nodes")
-    in_band = nodes.select("node", F.explode("bands").alias("band"))
-    shared = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = in_band.join(shared, "band").join(nodes.select("node", "slots"), "node")
-    ties = members.repartition("band").sortWithinPartitions("band").mapInArrow(_cluster(percent), "node long, hub long")
-    clusters = connected_components(_with_hubs(ties), "node", "hub")
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    compared = (
-        clusters.join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("node", F.col("component").alias("cluster"), "block",
-                F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
-    keys = ["cluster", "one", "two"]
-    links = (texts.withColumnRenamed("doc_id", "node").join(compared, "node")
-             .repartition(*keys).sortWithinPartitions(*keys)
-             .mapInArrow(_verify(width, percent), "node long, hub long"))
-    groups = connected_components(_with_hubs(links), "node", "hub")
+    groups = similar_groups(nodes.select("node", "slots", "bands"), texts.withColumnRenamed("doc_id", "node"),
+                            lambda data, offsets: shingle_hashes(*word_hashes(data, offsets), width), percent)
     named = (nodes.select("set_key", "node").join(groups, "node", "left")
              .select("set_key", F.coalesce("component", "node").alias("component_id")))
     return (sketches.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")

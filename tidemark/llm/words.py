@@ -64,6 +64,14 @@ def text_slices(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[int
         first = last
 
 
+def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running polynomial of the bytes, and what undoes the shift at each place."""
+    up, down = _table(len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_SYMBOL[data] * up[:len(data)], out=sums[1:])
+    return sums, down
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and per text the number of words before it (plus the total)."""
     n = len(data)
@@ -76,10 +84,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(inside & (~before | cut[:-1]))
     after = np.concatenate((inside[1:], [False]))
     ends = np.flatnonzero(inside & (~after | cut[1:])) + 1
-    up, down = _table(n)
-    sums = np.empty(n + 1, dtype=np.uint64)
-    sums[0] = 0
-    np.cumsum(_SYMBOL[data] * up[:n], out=sums[1:])
+    sums, down = _sums(data)
     return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets)
 
 
@@ -107,3 +112,28 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
         parts.append(own)
         sizes[i + 1] = len(own)
     return (np.concatenate(parts) if parts else np.zeros(0, np.uint64)), np.cumsum(sizes)
+
+
+def character_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs of ``width`` characters of each text, sorted, and each text's bounds.
+
+    A shorter text is its one shingle, and an empty one has none.
+    """
+    sums, down = _sums(data)
+    starts = np.flatnonzero((data & 0xC0) != 0x80)  # bytes that begin a character
+    ends = np.append(starts, len(data))
+    parts, sizes = [], np.zeros(len(offsets), dtype=np.int64)
+    places = np.searchsorted(starts, offsets)
+    hashes = mix((sums[ends[width:]] - sums[ends[:max(len(ends) - width, 0)]]) * down[ends[:max(len(ends) - width, 0)]])
+    for i, (a, b) in enumerate(zip(places[:-1].tolist(), places[1:].tolist())):
+        if b - a >= width:
+            own = np.sort(hashes[a:b - width + 1])
+            own = own[np.concatenate(([True], own[1:] != own[:-1]))]
+        elif b > a:
+            first = ends[a:a + 1]
+            own = mix((sums[ends[b:b + 1]] - sums[first]) * down[first] + np.uint64(b - a))
+        else:
+            continue
+        parts.append(own)
+        sizes[i + 1] = len(own)
+    return (np.concatenate(parts) if parts else np.zeros(0, np.uint64)), np.cumsum(sizes)
