@@ -21,6 +21,10 @@ def test_behavior_clusters_cover_users(spark):
             gaps.setdefault(r.cluster, []).append(r.mean_gap_seconds)
     medians = {c: sorted(v)[len(v) // 2] for c, v in gaps.items()}
     assert min(medians, key=medians.get) == min(medians)
+    # Fast senders repeat: hardly any user of cluster 0 sent one message only.
+    first = [r for r in rows if r.cluster == 0]
+    assert sum(r.events == 1 for r in first) < 0.1 * len(first)
+    assert next(r for r in rows if r.id == 7).cluster == 0  # the busiest account
 
 
 def test_forecast_covers_next_day(spark):

@@ -77,3 +77,24 @@ def test_spark_parser_matches_rules_on_tables(spark, folder):
                   if (r.p.id, r.p.action) != expected[r.value]]
     assert not mismatches[:5], mismatches[:5]
     assert read_topic_dump(spark, path).count() == len(values)
+
+
+def test_checks_and_shapes_follow_the_rules(spark, odd):
+    """Rejection reasons and body shapes against their plain-Python statement, on cases made up
+    for the test and on every distinct body of a table."""
+    from payload_rules import body_shape as shape, rejection_reason as reason
+
+    from tidemark.plans import payloads
+
+    code = "ABCDEFGHIJ0123456789"
+    made_up = [f'{{"id":1,"action":"{code}"}}', f'{{"id":1,"action":"{code}\\n"}}', "{'id':2}", '{"id":2,"action":"a\tb"}',
+               '{"id":2,\n"action":"x"}', "'abc'", "123abc", "12", "null", "[1]", '"text"', "{", "", "{}", None]
+    bodies = spark.createDataFrame([(None if b is None else b.encode(),) for b in made_up], "value binary")
+    table = spark.read.parquet(f"{odd}/topic_records.parquet").where("topic = 'member-actions'").select("value")
+    rows = bodies.unionByName(table).distinct()
+    parsed = rows.withColumn("p", parse_payload(F.col("value"))).select(
+        "value", payloads.rejection_reason(F.col("value"), F.col("p.id"), F.col("p.action")).alias("reason"),
+        payloads.body_shape(F.col("value")).alias("shape")).collect()
+    wrong = [(r.value, r.reason, r["shape"]) for r in parsed
+             for v in [None if r.value is None else bytes(r.value)] if (r.reason, r["shape"]) != (reason(v), shape(v))]
+    assert not wrong, wrong[:10]

@@ -6,9 +6,11 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from tidemark import jobs
+from tidemark.functions.text import utc_text
 from tidemark.plans.reference import reference_sql
 
 JOBS = ["daily_active_users", "hourly_volume_anomalies", "send_error_summary",
@@ -28,3 +30,15 @@ def kolkata(spark):
 def test_job_is_zone_independent(kolkata, name):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     assert_same(getattr(jobs, name)(kolkata, root), root, reference_sql(name))
+
+
+def test_utc_text_when_clocks_go_back(spark):
+    """New York repeats the hour after midnight UTC-4 on 1 November 2026; each instant keeps its text."""
+    instants = spark.range(4).select(F.timestamp_micros(F.lit(1793511000123000) + F.col("id") * 3600_000_000).alias("at"))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        found = sorted(r[0] for r in instants.select(utc_text(F.col("at"))).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert found == [f"2026-11-01 {hour:02d}:30:00.123" for hour in (5, 6, 7, 8)]

@@ -12,6 +12,7 @@ from tidemark import jobs
 from tidemark.functions.payload import parse_payload
 from tidemark.operators.events import encode_json
 from tidemark.sources.generate import ACTION_ALPHABET, generate_action_events
+from tidemark.streaming.run import latest_snapshot, write_attempt
 from tidemark.sources.topics import (
     kafka_sink_options, kafka_source_options, publish_to_folder, read_topic_folder,
 )
@@ -92,3 +93,15 @@ def test_lookup_from_rows_or_path(spark, scratch):
     in_memory.write.parquet(f"{scratch}/users")
     assert sorted(map(tuple, lookup_table(spark, f"{scratch}/users").collect()),
                   key=repr) == sorted(rows, key=repr)
+
+
+def test_unfinished_attempts_are_not_read(spark, scratch):
+    """Files of a write that stopped midway are visible, but belong to no finished attempt."""
+    rows = spark.range(100).select(F.col("id").cast("string").cast("binary").alias("value"))
+    folder = publish_to_folder(rows, f"{scratch}/topic", "out", 1)
+    part = spark.read.parquet(folder).limit(25)
+    part.write.parquet(f"{scratch}/topic/publish_id=1/attempt={'0' * 32}")
+    assert read_topic_folder(spark, f"{scratch}/topic").count() == 100
+    write_attempt(rows, f"{scratch}/out", "snapshot", 3)
+    part.select("value").write.parquet(f"{scratch}/out/snapshot={4:020d}/attempt={'0' * 32}")
+    assert latest_snapshot(spark, f"{scratch}/out", rows.schema).count() == 100

@@ -4,6 +4,7 @@ lookups that change, watermarks. Inputs are small made-up deliveries."""
 from __future__ import annotations
 
 import datetime as dt
+import time
 import os
 
 from pyspark.sql import functions as F
@@ -118,22 +119,34 @@ def test_lookup_is_reread_each_batch(spark, scratch):
     assert rows[1] == ("Ada Renamed", 3) and rows[9] == ("Nine", 3)
 
 
-def test_payload_dedup_within_watermark(spark, scratch):
+def test_payload_dedup_survives_fast_clock(spark, scratch):
+    """A record stamped days ahead doesn't make the next batch's bodies late."""
     stage = f"{scratch}/stage"
     args = dict(target=f"{scratch}/out", checkpoint=f"{scratch}/ck")
+    ahead = envelope_rows([action(1)], first_offset=0, start=T0 + dt.timedelta(days=2))
+    for i, rows in enumerate([ahead, envelope_rows([action(n) for n in range(2, 12)], first_offset=1)]):
+        deliver(spark, rows, stage, str(i))
+        out = record_streams.run_payload_dedup(_stream(spark, stage), **args)
+    assert len({r.body for r in out.collect()}) == out.count() == 11
+
+
+def test_payload_dedup_within_watermark(spark, scratch):
+    stage = f"{scratch}/stage"
+    args = dict(target=f"{scratch}/out", checkpoint=f"{scratch}/ck", delay="1 second")
     same = action(3, "SAMESAMESAMESAMESAME")
     later = T0 + dt.timedelta(hours=3)
     deliveries = [
         envelope_rows([same, same, action(4)], first_offset=0, step_seconds=60),
-        # Moves the watermark three hours on, past the first body's state.
+        # Arrives after the delay and moves the watermark past the first body's state.
         envelope_rows([action(5)], first_offset=3, start=later),
         envelope_rows([same], first_offset=4, start=later + dt.timedelta(seconds=1)),
     ]
     for i, rows in enumerate(deliveries):
         deliver(spark, rows, stage, str(i))
         out = record_streams.run_payload_dedup(_stream(spark, stage), **args)
+        time.sleep(1.5)
     bodies = sorted(r.body for r in out.collect())
-    # The repeat a minute later is dropped; the one after the watermark passes.
+    # The repeat in the same delivery is dropped; the one after the delay passes.
     assert bodies.count(same) == 2 and len(bodies) == 4
 
 

@@ -66,7 +66,7 @@ def parse_payload(value: Column) -> Column:
     return F.struct(checked_id.alias("id"), typed.getField("action").alias("action"))
 
 
-ACTION_CODE_PATTERN = r"^[A-Z0-9]{20}$"
+ACTION_CODE_PATTERN = r"\A[A-Z0-9]{20}\z"
 
 
 def is_action_code(value: Column, action: Column) -> Column:

@@ -471,7 +471,7 @@ def user_behavior_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def hourly_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
     """A linear model of hourly volume per topic and its forecast for the next day."""
-    return models.hourly_volume_forecast(_tables(spark, root).records, WEEK_START, days=7)
+    return models.hourly_volume_forecast(_tables(spark, root).records)
 
 
 # Consumer steps one at a time ------------------------------------------------------------

@@ -22,6 +22,8 @@ executor replays one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,12 +31,16 @@ from tidemark.session import shared_dir
 
 
 def connected_components(edges: DataFrame, left: str, right: str,
-                         max_rounds: int = 100) -> DataFrame:
-    """``(left, component)`` where component is the smallest left node reachable."""
+                         max_rounds: int | None = None) -> DataFrame:
+    """``(left, component)`` where component is the smallest left node reachable.
+
+    Labels only fall, so the rounds end by themselves; ``max_rounds`` turns a
+    slow convergence into an error.
+    """
     shared_dir(edges.sparkSession)  # makes sure checkpoint() has its shared folder
     links = edges.select(left, right).distinct().checkpoint()
     labels = links.select(left).distinct().withColumn("_label", F.col(left)).checkpoint()
-    for _ in range(max_rounds):
+    for done in count(1):
         by_right = (links.join(labels, on=left).groupBy(right)
                     .agg(F.min("_label").alias("_rlabel")))
         updated = (links.join(by_right, on=right).groupBy(left)
@@ -47,7 +53,6 @@ def connected_components(edges: DataFrame, left: str, right: str,
                    .where(F.col("_next") < F.col("_label")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("_label", "component")
+            return labels.withColumnRenamed("_label", "component")
+        if done == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,8 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
     It is the folder named by ``spark.checkpoint.dir`` (read from the
     session, or from the context's checkpoint folder), so that any executor
     and a restarted driver can reach it. Lineage cuts with ``checkpoint()``
-    use the same folder. A session without it falls back to a folder below
-    the session's warehouse location.
+    use the same folder. A local session without it falls back to a folder
+    below the session's warehouse location; on a cluster that could be each
+    machine's own disk, so there the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
@@ -52,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:  # sessions without a local SparkContext
             path = None
     if not path:
+        if not re.match(r"local($|\[)", spark.conf.get("spark.master", "")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = spark.conf.get("spark.sql.warehouse.dir") + "/_tidemark"
         try:
             spark.sparkContext.setCheckpointDir(path + "/lineage")

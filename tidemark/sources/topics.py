@@ -12,7 +12,6 @@ A topic has two transports with one envelope schema:
 
 from __future__ import annotations
 
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import utf8_text
 from tidemark.schemas import ENVELOPE
+from tidemark.streaming.run import finished_attempts, mark_finished
 
 
 def kafka_source_options(servers: str, topic: str, fail_on_data_loss: bool = False,
@@ -104,7 +104,8 @@ def publish_to_folder(messages: DataFrame, folder: str, topic: str, publish_id:
     """
     if not 0 <= publish_id < 2 ** 30:
         raise ValueError("publish_id must be an integer in [0, 2^30)")
-    target = f"{folder.rstrip('/')}/publish_id={publish_id}/attempt={uuid.uuid4().hex}"
+    attempt = uuid.uuid4().hex
+    target = f"{folder.rstrip('/')}/publish_id={publish_id}/attempt={attempt}"
     key = F.col("key") if "key" in messages.columns else F.lit(None).cast("binary")
     row = F.monotonically_increasing_id()
     index = F.col("_row").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
@@ -115,25 +116,18 @@ def publish_to_folder(messages: DataFrame, folder: str, topic: str, publish_id:
         offset.alias("offset"), F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
     envelope.write.mode("errorifexists").parquet(target)
+    mark_finished(messages.sparkSession, folder.rstrip("/"), "publish_id", publish_id, attempt)
     return target
 
 
-_ATTEMPT = re.compile(r"^(.*/publish_id=[^/]+)/attempt=([0-9a-f]+)/")
-
-
 def read_topic_folder(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
     """Messages of a Parquet topic folder as ``topic``, ``value`` text.
 
-    One committed attempt is read per publication.
+    One finished attempt is read per publication.
     """
-    listed = spark.read.schema(ENVELOPE).parquet(folder).inputFiles()
-    chosen: dict[str, str] = {}
-    for path in listed:
-        match = _ATTEMPT.search(path)
-        if match:
-            publication, attempt = match.groups()
-            chosen[publication] = min(chosen.get(publication, attempt), attempt)
-    paths = [f"{publication}/attempt={attempt}" for publication, attempt in sorted(chosen.items())]
+    folder = folder.rstrip("/")
+    marks = finished_attempts(spark, folder, "publish_id").collect()
+    paths = [f"{folder}/publish_id={m.number}/attempt={m.attempt}" for m in marks]
     if not paths:
         return spark.createDataFrame([], "topic string, value string")
     rows = spark.read.schema(ENVELOPE).parquet(*paths)

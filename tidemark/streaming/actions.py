@@ -163,7 +163,7 @@ def run_batch_message_counts(envelope: DataFrame, target: str, checkpoint: str,
 
 def _one_attempt_per_batch(spark, target: str) -> DataFrame:
     """All batches' rows, reading one committed attempt of each batch."""
-    paths = list(committed_attempts(spark, target, "batch", BATCH_COUNTS).values())
+    paths = list(committed_attempts(spark, target, "batch").values())
     if not paths:
         return spark.createDataFrame([], BATCH_COUNTS)
     return spark.read.schema(BATCH_COUNTS).parquet(*paths)

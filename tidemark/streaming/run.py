@@ -8,19 +8,21 @@
 * Complete-mode results (the whole aggregate after each batch) go through
   ``foreachBatch`` as one Parquet snapshot per batch id. Each attempt writes
   its own ``snapshot=<id>/attempt=<uuid>`` folder and nothing is ever
-  overwritten or deleted; a replayed batch adds an identical attempt, and
-  readers take one committed attempt of the newest snapshot.
+  overwritten or deleted; a replayed batch adds an identical attempt. A write
+  that has ended is marked, and readers take one marked attempt of the newest
+  snapshot, so one that stopped midway is never read.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
 # State settings for a query whose session leaves them unset: state in
@@ -89,10 +91,31 @@ def append_writer(stream: DataFrame, path: str, checkpoint: str,
     return writer
 
 
+FINISHED = StructType([StructField("number", LongType()), StructField("attempt", StringType())])
+
+
+def mark_finished(spark: SparkSession, target: str, kind: str, number: int, attempt: str) -> None:
+    """Record that all files of an attempt are in place: a one-row file, written after them."""
+    row = spark.createDataFrame([(number, attempt)], FINISHED).coalesce(1)
+    row.write.mode("append").parquet(f"{target}/_finished_{kind}")
+
+
+def finished_attempts(spark: SparkSession, target: str, kind: str) -> DataFrame:
+    """One finished attempt per number; retries of a number hold the same rows."""
+    try:
+        marks = spark.read.schema(FINISHED).parquet(f"{target}/_finished_{kind}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        marks = spark.createDataFrame([], FINISHED)
+    return marks.groupBy("number").agg(F.min("attempt").alias("attempt"))
+
+
 def write_attempt(batch: DataFrame, target: str, kind: str, number: int) -> None:
     """Write ``batch`` as a new attempt of ``target/<kind>=<number>``."""
-    folder = f"{target}/{kind}={number:020d}/attempt={uuid.uuid4().hex}"
-    batch.write.mode("errorifexists").parquet(folder)
+    attempt = uuid.uuid4().hex
+    batch.write.mode("errorifexists").parquet(f"{target}/{kind}={number:020d}/attempt={attempt}")
+    mark_finished(batch.sparkSession, target, kind, number, attempt)
 
 
 def snapshot_writer(stream: DataFrame, target: str, checkpoint: str,
@@ -121,41 +144,28 @@ def batch_writer(stream: DataFrame, handler: Callable[[DataFrame, int], None],
             .option("checkpointLocation", checkpoint))
 
 
-def committed_attempts(spark: SparkSession, target: str, kind: str,
-                       schema: StructType) -> dict[int, str]:
-    """One committed attempt folder per ``kind=<n>`` under ``target``.
+def committed_attempts(spark: SparkSession, target: str, kind: str) -> dict[int, str]:
+    """One finished attempt folder per ``kind=<n>`` under ``target``.
 
-    Only committed data files are listed, so an attempt that failed midway
-    is never chosen; all committed attempts of one number hold the same
-    rows, and the first by name is taken.
+    Only marks of finished writes are read, so the files of an attempt that
+    stopped midway are never seen and no data folder is listed.
     """
-    try:
-        files = spark.read.schema(schema).parquet(target).inputFiles()
-    except Exception as error:  # nothing written yet
-        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-            return {}
-        raise
-    pattern = re.compile(rf"/{kind}=(\d+)/attempt=([0-9a-f]+)/")
-    chosen: dict[int, str] = {}
-    for path in files:
-        match = pattern.search(path)
-        if match:
-            number, attempt = int(match.group(1)), match.group(2)
-            chosen[number] = min(chosen.get(number, attempt), attempt)
-    return {n: f"{target}/{kind}={n:020d}/attempt={a}" for n, a in sorted(chosen.items())}
-
-
-def committed_attempt(spark: SparkSession, target: str, kind: str, schema: StructType,
-                      below: int | None = None) -> str | None:
-    """Folder of one committed attempt of the newest ``kind=<n>`` (``n < below``)."""
-    found = committed_attempts(spark, target, kind, schema)
-    eligible = [n for n in found if below is None or n < below]
-    return found[max(eligible)] if eligible else None
+    rows = finished_attempts(spark, target, kind).orderBy("number").collect()
+    return {r.number: f"{target}/{kind}={r.number:020d}/attempt={r.attempt}" for r in rows}
+
+
+def committed_attempt(spark: SparkSession, target: str, kind: str, below: int | None = None) -> str | None:
+    """Folder of one finished attempt of the newest ``kind=<n>`` (``n < below``)."""
+    found = finished_attempts(spark, target, kind)
+    if below is not None:
+        found = found.where(F.col("number") < below)
+    newest = found.orderBy(F.desc("number")).first()
+    return newest and f"{target}/{kind}={newest.number:020d}/attempt={newest.attempt}"
 
 
 def latest_snapshot(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
     """The newest committed snapshot under ``target``; empty when none exists."""
-    folder = committed_attempt(spark, target, "snapshot", schema)
+    folder = committed_attempt(spark, target, "snapshot")
     if folder is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder)
