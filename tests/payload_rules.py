@@ -38,9 +38,11 @@ def decode_body(value: bytes | None):
         return "null_body", None
     text = bytes(value).decode("utf-8", errors="replace").lstrip(_WS)
     try:
-        parsed, _ = _DECODER.raw_decode(text)
+        parsed, end = _DECODER.raw_decode(text)
     except (ValueError, RecursionError):
         return "unparseable", None
+    if text[end:end + 1].isalnum():  # 123abc is one broken word, not a number and more text
+        return "unparseable", None
     return "json", parsed
 
 
