@@ -15,9 +15,9 @@ rounds instead of ``n``. The lookup is an equi-join on the label, which is
 one hot key for a large component; the other side holds one row per node,
 so AQE's skew handling splits the hot side without copying rows across keys.
 
-The loop stops when no label changes. Lineage is cut every round with
-``checkpoint()`` into the session's shared checkpoint folder, so a lost
-executor replays one round.
+The loop stops when the left nodes of every right node have one label. Lineage
+is cut every round with ``checkpoint()`` into the session's shared checkpoint
+folder, so a lost executor replays one round.
 """
 
 from __future__ import annotations
@@ -39,20 +39,18 @@ def connected_components(edges: DataFrame, left: str, right: str,
     """
     shared_dir(edges.sparkSession)  # makes sure checkpoint() has its shared folder
     links = edges.select(left, right).distinct().checkpoint()
-    labels = links.select(left).distinct().withColumn("_label", F.col(left)).checkpoint()
+
+    def smallest(by_right: DataFrame) -> DataFrame:
+        return links.join(by_right, on=right).groupBy(left).agg(F.min("_low").alias("_label"))
+
+    labels = smallest(links.groupBy(right).agg(F.min(left).alias("_low"))).checkpoint()
     for done in count(1):
         by_right = (links.join(labels, on=left).groupBy(right)
-                    .agg(F.min("_label").alias("_rlabel")))
-        updated = (links.join(by_right, on=right).groupBy(left)
-                   .agg(F.min("_rlabel").alias("_new")))
-        parents = labels.select(F.col(left).alias("_new"), F.col("_label").alias("_jump"))
-        jumped = (updated.join(parents, on="_new")
-                  .select(left, F.least("_new", "_jump").alias("_label"))
-                  .checkpoint())
-        changed = (labels.join(jumped.withColumnRenamed("_label", "_next"), on=left)
-                   .where(F.col("_next") < F.col("_label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                    .agg(F.min("_label").alias("_low"), F.max("_label").alias("_high")).checkpoint())
+        if by_right.where("_low < _high").isEmpty():
             return labels.withColumnRenamed("_label", "component")
         if done == max_rounds:
             raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        parents = labels.select(F.col(left).alias("_label"), F.col("_label").alias("_jump"))
+        labels = (smallest(by_right.select(right, "_low")).join(parents, on="_label")
+                  .select(left, F.least("_label", "_jump").alias("_label")).checkpoint())
