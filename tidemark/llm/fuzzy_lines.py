@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.near_copies import signatures, similar_groups
 from tidemark.llm.quality_rules import SPACE
 from tidemark.llm.tables import write_once
-from tidemark.llm.words import character_shingles, mix, text_slices
+from tidemark.llm.words import character_shingles, distinct, mix, text_slices
 
 #: 12 bands of 5 slots find a pair at similarity 0.85 with probability 0.999.
 SLOTS, BANDS, ROWS = 64, 12, 5
@@ -31,8 +31,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, offsets in text_slices(batch.column("text")):
             slots = mix(signatures(*character_shingles(data, offsets, WIDTH), SLOTS)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("node").slice(first, len(slots)), pa.array([row.tobytes() for row in slots], pa.binary())],
-                names=["node", "slots"])
+                [*(batch.column(c).slice(first, len(slots)) for c in ("node", "doc_id", "at")),
+                 pa.array([row.tobytes() for row in slots], pa.binary())], names=["node", "doc_id", "at", "slots"])
 
 
 def repeated_lines(documents: DataFrame, percent: int = 85) -> DataFrame:
@@ -47,18 +47,31 @@ def repeated_lines(documents: DataFrame, percent: int = 85) -> DataFrame:
     lines. Distinct lines are told apart by a 64-bit hash.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    plain = F.lower(F.regexp_replace(F.btrim("line", F.lit(SPACE)), "[\\x20\\x09-\\x0D]+", " "))
-    lines = (texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .select("doc_id", "at", plain.alias("text")).where("text != ''").withColumn("node", F.xxhash64("text")))
-    places = write_once(lines.select("node", "doc_id", "at"), "fuzzy_lines/places")
-    firsts = places.groupBy("node").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("copies"))
-    nodes = write_once(lines.select("node", "text").mapInArrow(_signatures, "node long, slots binary")
-                       .groupBy("node").agg(F.first("slots").alias("slots")), "fuzzy_lines/signatures")
+    # Most texts have single blanks only, and need no replacing.
+    uneven = F.contains("text", F.lit("  "))
+    for mark in "\t\v\f\r":
+        uneven |= F.contains("text", F.lit(mark))
+    even = F.when(uneven, F.regexp_replace("text", "[\\x20\\x09\\x0B-\\x0D]+", " ")).otherwise(F.col("text"))
+    lines = (texts.select("doc_id", F.posexplode(F.split(even, "\n")).alias("at", "line"))
+             .select("doc_id", "at", F.lower(F.btrim("line")).alias("text")).where("text != ''")
+             .withColumn("node", F.xxhash64("text")))
+    places = write_once(lines.mapInArrow(_signatures, "node long, doc_id long, at int, slots binary"), "fuzzy_lines/places")
+    nodes = write_once(places.groupBy("node").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("copies"),
+                                                  F.first("slots").alias("slots")), "fuzzy_lines/nodes")
     band = lambda i: F.xxhash64(F.lit(i), F.substring("slots", ROWS * i + 1, ROWS))
-    groups = similar_groups(nodes.withColumn("bands", F.array(*[band(i) for i in range(BANDS)])), lines.select("node", "text"),
-                            lambda data, offsets: character_shingles(data, offsets, WIDTH), percent, SLOTS)
+    at_first = nodes.select("node", F.col("first.doc_id").alias("_doc"), F.col("first.at").alias("at"))
+
+    def with_text(rows: DataFrame) -> DataFrame:
+        """A line's text is read where it comes first, so that copies don't multiply."""
+        same = lines["doc_id"].eqNullSafe(F.col("_doc"))
+        return (lines.join(rows.join(at_first, "node").withColumnsRenamed({"node": "_node", "at": "_at"}),
+                           (lines["node"] == F.col("_node")) & (lines["at"] == F.col("_at")) & same)
+                .drop("_node", "_at", "_doc", "doc_id", "at"))
+
+    groups = similar_groups(nodes.select("node", "slots", F.array(*[band(i) for i in range(BANDS)]).alias("bands")), with_text,
+                            lambda data, offsets: distinct(*character_shingles(data, offsets, WIDTH)), percent, SLOTS)
     # Lines that occur once and are like no other need no further look.
-    known = firsts.join(groups, "node", "left").where("copies > 1 or component is not null").withColumn(
+    known = nodes.drop("slots").join(groups, "node", "left").where("copies > 1 or component is not null").withColumn(
         "component", F.coalesce("component", "node"))
     stays = known.groupBy("component").agg(F.min("first").alias("stays"))
     known = write_once(known.join(stays, "component").select("node", "stays"), "fuzzy_lines/components")

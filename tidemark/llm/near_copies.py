@@ -218,12 +218,14 @@ def _with_hubs(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array(F.struct("node", "hub"), itself)))
 
 
-def similar_groups(nodes: DataFrame, texts: DataFrame, shingles: Callable, percent: int, slots: int = SLOTS) -> DataFrame:
+def similar_groups(nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame], shingles: Callable, percent: int,
+                   slots: int = SLOTS) -> DataFrame:
     """``node, component`` of the nodes that are linked with another one.
 
     ``nodes`` has ``node, slots, bands`` (signature bytes and bucket keys) and
-    ``texts`` has ``node, text``. ``shingles`` turns a slice of texts into sets,
-    of which linked ones share ``percent`` % of their union or more.
+    ``with_text`` adds each node's ``text`` to rows that have ``node``.
+    ``shingles`` turns a slice of texts into sets, of which linked ones share
+    ``percent`` % of their union or more.
     """
     in_band = nodes.select("node", F.explode("bands").alias("band"))
     shared = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
@@ -238,7 +240,7 @@ def similar_groups(nodes: DataFrame, texts: DataFrame, shingles: Callable, perce
         .select("node", F.col("component").alias("cluster"), "block",
                 F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
     keys = ["cluster", "one", "two"]
-    links = (texts.join(compared, "node")
+    links = (with_text(compared)
              .repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(_verify(shingles, percent), "node long, hub long"))
     return connected_components(_with_hubs(links), "node", "hub")
@@ -264,7 +266,8 @@ def near_copy_groups(documents: DataFrame, width: int = 3, percent: int = 85) ->
         sketches.where("set_key is not null").groupBy("set_key")
         .agg(F.min("doc_id").alias("node"), F.min_by(F.struct("slots", "bands"), "doc_id").alias("of"))
         .where("node is not null").select("set_key", "node", "of.*"), "near_copies/nodes")
-    groups = similar_groups(nodes.select("node", "slots", "bands"), texts.withColumnRenamed("doc_id", "node"),
+    by_node = texts.withColumnRenamed("doc_id", "node")
+    groups = similar_groups(nodes.select("node", "slots", "bands"), lambda rows: by_node.join(rows, "node"),
                             lambda data, offsets: shingle_hashes(*word_hashes(data, offsets), width), percent)
     named = (nodes.select("set_key", "node").join(groups, "node", "left")
              .select("set_key", F.coalesce("component", "node").alias("component_id")))

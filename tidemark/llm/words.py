@@ -115,25 +115,24 @@ def shingle_hashes(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[n
 
 
 def character_shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct runs of ``width`` characters of each text, sorted, and each text's bounds.
+    """Runs of ``width`` characters of each text, repeats included, and each text's bounds.
 
     A shorter text is its one shingle, and an empty one has none.
     """
     sums, down = _sums(data)
-    starts = np.flatnonzero((data & 0xC0) != 0x80)  # bytes that begin a character
-    ends = np.append(starts, len(data))
-    parts, sizes = [], np.zeros(len(offsets), dtype=np.int64)
-    places = np.searchsorted(starts, offsets)
-    hashes = mix((sums[ends[width:]] - sums[ends[:max(len(ends) - width, 0)]]) * down[ends[:max(len(ends) - width, 0)]])
-    for i, (a, b) in enumerate(zip(places[:-1].tolist(), places[1:].tolist())):
-        if b - a >= width:
-            own = np.sort(hashes[a:b - width + 1])
-            own = own[np.concatenate(([True], own[1:] != own[:-1]))]
-        elif b > a:
-            first = ends[a:a + 1]
-            own = mix((sums[ends[b:b + 1]] - sums[first]) * down[first] + np.uint64(b - a))
-        else:
-            continue
-        parts.append(own)
-        sizes[i + 1] = len(own)
-    return (np.concatenate(parts) if parts else np.zeros(0, np.uint64)), np.cumsum(sizes)
+    ends = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # bytes that begin a character
+    places = np.searchsorted(ends[:-1], offsets)
+    lengths = np.diff(places)
+    bounds = np.concatenate(([0], np.cumsum(np.where(lengths >= width, lengths - width + 1, np.minimum(lengths, 1)))))
+    own = np.diff(bounds)
+    first = np.arange(bounds[-1]) + np.repeat(places[:-1] - bounds[:-1], own)
+    taken = np.repeat(np.minimum(lengths, width), own)
+    a = ends[first]
+    short = np.where(taken < width, taken, 0).astype(np.uint64)
+    return mix((sums[ends[first + taken]] - sums[a]) * down[a] + short), bounds
+
+
+def distinct(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's shingles once, sorted, and the new bounds."""
+    sets = [np.unique(shingles[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
+    return np.concatenate([shingles[:0], *sets]), np.cumsum([0, *map(len, sets)])
