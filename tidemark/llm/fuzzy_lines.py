@@ -24,11 +24,13 @@ from tidemark.llm.words import character_shingles, distinct, mix, text_slices
 #: 12 bands of 5 slots find a pair at similarity 0.85 with probability 0.999.
 SLOTS, BANDS, ROWS = 64, 12, 5
 WIDTH = 8
+#: Bytes of text worked on at once, so that their hashes stay in the processor's cache.
+CACHED = 1 << 18
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, data, offsets in text_slices(batch.column("text")):
+        for first, data, offsets in text_slices(batch.column("text"), CACHED):
             slots = mix(signatures(*character_shingles(data, offsets, WIDTH), SLOTS)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c).slice(first, len(slots)) for c in ("node", "doc_id", "at")),
