@@ -85,6 +85,18 @@ def test_colliding_surrogates_are_derived_again(spark, monkeypatch):
     assert len({r.surrogate for r in found}) == len(ENTITIES)
 
 
+def test_short_forms_do_not_run_out(spark):
+    """More made-up addresses than there are letters, and names in scripts without a list of names."""
+    entities = [f"{a}@{b}.example" for a in "abcdefghij" for b in ("one", "two", "three", "four")]
+    entities += ["Mr Παπάς", "Mr Νίκος Παπάς", "Frau Սարյան", "Mr Ⲁⲃⲅ"]
+    found = surrogates.surrogates(spark.createDataFrame([(e,) for e in entities], "entity string"), "key").collect()
+    new = {r.entity: r.surrogate for r in found}
+    assert sorted(new) == sorted(entities) and len(set(new.values())) == len(entities) and not set(new.values()) & set(entities)
+    assert all(re.fullmatch(r"[a-z]+@example\.org", new[e]) for e in entities if "@" in e)
+    assert re.fullmatch("Mr [Α-Ω][α-ω]+", new["Mr Παπάς"]) and re.fullmatch("Mr [Α-Ω][α-ω]+ [Α-Ω][α-ω]+", new["Mr Νίκος Παπάς"])
+    assert re.fullmatch("Frau [Ա-Ֆ][ա-ֆ]+", new["Frau Սարյան"]) and re.fullmatch("Mr [Ⲁ-ⲅ]+", new["Mr Ⲁⲃⲅ"])
+
+
 def _random_model(states: int) -> latent_lm.Model:
     random = np.random.default_rng(5)
     spread = lambda *shape: random.dirichlet(np.ones(shape[-1]), shape[:-1])

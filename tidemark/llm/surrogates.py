@@ -9,6 +9,8 @@ title and get a given name of the same gender and script.
 Formats are short, so two entities can meet in one surrogate, or a surrogate can
 be an entity of the corpus. All distinct entities are checked together, and
 those that collide are derived again until each has a surrogate of its own.
+From the third turn on surrogates get longer with every turn, so that short forms
+can't run out.
 """
 
 from __future__ import annotations
@@ -44,6 +46,9 @@ _GIVEN = {
 _SYLLABLES = {"latin": ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "se", "ti", "vo"],
               "cyrillic": ["ба", "ве", "ги", "до", "ка", "ле", "ми", "но", "ра", "се", "ти", "ву"]}
 
+#: Letters for names in other scripts, and for longer surrogates: one for each hexadecimal digit.
+_LETTERS = {"latin": "abdefgiklmnorstu", "cyrillic": "абвгдеиклмнорсту", "greek": "αβγδεικλμνοπρστω", "armenian": "աբգդեզիլկհնոպսրտ"}
+
 
 def _kind(entity: Column) -> Column:
     found = F.lit(None).cast("string")
@@ -75,6 +80,16 @@ def _letter(char: Column, number: Column) -> Column:
             .when(char.rlike(r"\p{L}"), F.when(char == lower, letter).otherwise(F.upper(letter))).otherwise(char))
 
 
+def _letters(name: Column, digits: Column) -> Column:
+    """A small letter of the name's script for each hexadecimal digit; of the name itself where the script isn't listed."""
+    own = F.lower(F.regexp_extract(name, r"\p{L}+$", 0))
+    letters = F.array_join(F.transform(F.split(digits, ""), lambda x: F.substring(
+        own, (F.conv(x, 16, 10).cast("int") % F.char_length(own) + 1), F.lit(1))), "")
+    for script, alphabet in _LETTERS.items():
+        letters = F.when(name.rlike(rf"\p{{Is{script.capitalize()}}}$"), F.translate(digits, "0123456789abcdef", alphabet)).otherwise(letters)
+    return letters
+
+
 def _shaped(entity: Column, digest: Column, hexadecimal: bool = False) -> Column:
     """The entity with each letter and digit replaced; the nth one depends on the digest's nth byte only."""
     def replaced(char: Column, i: Column) -> Column:
@@ -96,17 +111,33 @@ def surrogate(kind: Column, entity: Column, digest: Column) -> Column:
     country = F.regexp_extract(entity, r"^(\+\d{1,3}(?=[ .(-]))?", 0)
     title = F.regexp_extract(entity, r"^\S+", 0)
     feminine = F.regexp_replace(title, r"\.$", "").isin(_TITLES["f"])
-    person = F.lit(None).cast("string")
+    # Names in scripts without syllables of their own.
+    word = lambda first: F.initcap(_letters(entity, F.substring(digest, first, 8)))
+    two = entity.rlike(r" \p{Lu}\p{Ll}+ ")
+    person = F.when(two, F.concat_ws(" ", title, word(1), word(9))).otherwise(F.concat_ws(" ", title, word(9)))
     for script, syllables in _SYLLABLES.items():
         given = F.when(feminine, _pick(_GIVEN["f", script], _byte(digest, F.lit(0)))).otherwise(_pick(_GIVEN["m", script], _byte(digest, F.lit(0))))
         family = F.initcap(F.concat(*[_pick(syllables, _byte(digest, F.lit(i))) for i in range(1, 6)]))
-        name = F.when(entity.rlike(r" \p{Lu}\p{Ll}+ "), F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
+        name = F.when(two, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
         person = F.when(entity.rlike(r"\p{IsCyrillic}$" if script == "cyrillic" else r"\p{IsLatin}$"), name).otherwise(person)
     return (F.when(kind == "email", F.concat(_shaped(at, digest), domain)).when(kind == "ip", octets)
             .when(kind == "secret", _shaped(entity, digest, hexadecimal=True)).when(kind == "person", person)
             .otherwise(F.concat(country, _shaped(F.substring(entity, F.char_length(country) + 1, F.char_length(entity)), digest))))
 
 
+def _longer(kind: Column, new: Column, digest: Column, turn: Column) -> Column:
+    """The surrogate with more letters or digits on later turns: there is always a free one."""
+    more = F.substring(digest, F.lit(65), F.least(4 * (turn - 1), F.lit(64)))
+    letters = F.translate(more, "0123456789abcdef", _LETTERS["latin"])
+    at = F.regexp_extract(new, "^(.*)@", 1)
+    email = F.concat(at, F.when(new == F.upper(new), F.upper(letters)).otherwise(letters), F.regexp_extract(new, "@.*$", 0))
+    # An address can't get longer: once those of its form run short, it is one of the private IPv6 addresses.
+    private = F.concat(F.lit("fd"), F.substring(digest, 1, 2), *[F.concat(F.lit(":"), F.substring(digest, i, 4)) for i in range(3, 31, 4)])
+    return (F.when(turn < 2, new).when(kind == "email", email).when(kind == "person", F.concat(new, _letters(new, more)))
+            .when(kind == "ip", F.when(turn < 5, new).otherwise(private))
+            .otherwise(F.concat(new, F.translate(more, "abcdef", "012345"))))
+
+
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``entity, surrogate`` for each distinct ``entity``, without collisions."""
     left = write_once(entities.distinct().withColumn("kind", _kind(F.col("entity"))).withColumn("core", _core(F.col("entity")))
@@ -115,7 +146,8 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     done: DataFrame | None = None
     while True:
         digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", "core", "turn"), 512)
-        tried = left.withColumn("surrogate", surrogate(F.col("kind"), F.col("entity"), digest))
+        new = surrogate(F.col("kind"), F.col("entity"), digest)
+        tried = left.withColumn("surrogate", new).withColumn("surrogate", _longer(F.col("kind"), F.col("surrogate"), digest, F.col("turn")))
         tried = write_once(tried.withColumn("new", _core(F.col("surrogate"))), "surrogates/tried")
         # A surrogate goes to the first of those that meet in it, and to none if it is taken.
         owner = tried.groupBy("new").agg(F.min("core").alias("owner")).join(taken, "new", "left_anti")
