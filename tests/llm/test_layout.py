@@ -18,13 +18,12 @@ from tidemark.llm.tokens import TextEncoder
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD_TEXTS = ["", " ", "\n", "a  b", "It's  \n ok\t\tx ", "İstanbul ΣΑΣ ß", 'don\'t!! "x" 4.5,6', "é café.", "a,", ",", "x.\n\ny",
-             " nb sp x\x1cy", "<|endoftext|> a", "日本語 テキスト。", "ªº µ ﬁ", "é ́x"]
+             " nb sp x\x1cy", "<|endoftext|> a", "日本語 テキスト。", "ªº µ ﬁ", "é ́x",
+             "one\n\u00a0\ntwo", "\u3000one \u3000two\u00a0", "a\u00a0b\u3000\n c", "a <|endoftext|>b\n<|endoftext|>.", "x\t\ny\r\nz\t"]
 
 
 def _ids(path: str, text: str | None, end: int) -> bytes:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    ids = [*Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids, end]
     return struct.pack(f"<{len(ids)}I", *ids)
 
 

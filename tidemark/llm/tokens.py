@@ -7,13 +7,10 @@ looking one up costs far less than merging it again.
 
 from __future__ import annotations
 
-import re
 import struct
 
 from tokenizers import Tokenizer
 
-_TOGETHER = re.compile("[ \n]{2}|^[ \n]|[ \n]$")
-
 
 def _byte_letters() -> list[str]:
     """The character that stands for each byte in byte-level vocabularies: itself where it is
@@ -66,7 +63,6 @@ class TextEncoder:
 
     def __init__(self, path: str, blanks: bool, kept: int = 300_000) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.blanks, self.kept = blanks, kept
         self.first = _Pieces(self.tokenizer, "", lower=not blanks)
         self.spaced = _Pieces(self.tokenizer, " ", lower=False) if blanks else self.first
@@ -81,7 +77,8 @@ class TextEncoder:
                 pieces.clear()
         if not self.blanks:
             return b"".join(map(self.first.__getitem__, text.replace("\n", " ").split(" ")))
-        if _TOGETHER.search(text):  # a run of white space is split by what follows it
+        # A run of white space is split by what follows it, and some runs are tokens of their own.
+        if len(" ".join(text.split())) != len(text):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
         lines = []
