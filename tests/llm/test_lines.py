@@ -28,7 +28,7 @@ def _removed(texts: list[tuple[int, str | None]], percent: int) -> dict[int, lis
         for at, line in enumerate((text or "").split("\n")):
             plain = re.sub(r"[\x20\x09-\x0D]+", " ", line).strip(" ").lower()
             if plain:
-                places.append((doc, at, {plain[i:i + 8] for i in range(max(1, len(plain) - 7))}))
+                places.append((doc, at, {plain[i:i + 5] for i in range(max(1, len(plain) - 4))}))
     group = list(range(len(places)))
     for i in range(len(places)):
         for j in range(i):
@@ -46,7 +46,7 @@ def _removed(texts: list[tuple[int, str | None]], percent: int) -> dict[int, lis
 def test_repeated_lines(spark, documents, nothing):
     texts = _texts()
     table = spark.createDataFrame(texts, "doc_id long, text string")
-    want = _removed(texts, 85)
+    want = _removed(texts, 60)
     assert {r.doc_id: r.removed for r in fuzzy_lines.repeated_lines(table).collect()} == want
     assert sum(map(len, want.values())) > 100
     left = {r.doc_id: r.text for r in fuzzy_lines.without_repeated_lines(table).collect()}
@@ -55,6 +55,19 @@ def test_repeated_lines(spark, documents, nothing):
         assert left[doc] == lines
 
 
+def test_small_changes_in_short_lines(spark):
+    """Made-up lines of 30 to 100 characters: one changed character or word leaves a repeat, other lines stay."""
+    texts = ["copyright 2019 the example project. all rights reserved.", "copyright 2018 the example project. all rights reserved."]
+    for size in range(30, 101, 5):
+        line = _line(1000 + size)[:size]
+        texts += [line, line[:size // 2] + "#" + line[size // 2 + 1:]]
+    for size in range(50, 101, 5):
+        words = _line(2000 + size)[:size].split(" ")
+        texts += [" ".join(words), " ".join([*words[:3], "edited", *words[4:]])]
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.removed for r in found} == {i: [0] * (i % 2) for i in range(len(texts))}
+
+
 def test_odd_rows(documents, nothing):
     kept = fuzzy_lines.without_repeated_lines(documents)
     assert kept.columns == documents.columns and kept.count() == documents.count()

@@ -21,9 +21,10 @@ from tidemark.llm.quality_rules import SPACE
 from tidemark.llm.tables import write_once
 from tidemark.llm.words import character_shingles, distinct, mix, text_slices
 
-#: 12 bands of 5 slots find a pair at similarity 0.85 with probability 0.999.
-SLOTS, BANDS, ROWS = 64, 12, 5
-WIDTH = 8
+#: 32 bands of 4 slots find a pair at similarity 0.6 with probability 0.988, and one at 0.7 with 0.9998.
+SLOTS, BANDS, ROWS = 128, 32, 4
+#: A changed word of six letters costs a line ten shingles: one of 60 characters keeps a similarity of 0.7.
+WIDTH = 5
 #: Bytes of text worked on at once, so that their hashes stay in the processor's cache.
 CACHED = 1 << 18
 
@@ -37,7 +38,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([row.tobytes() for row in slots], pa.binary())], names=["node", "doc_id", "at", "slots"])
 
 
-def repeated_lines(documents: DataFrame, percent: int = 85) -> DataFrame:
+def repeated_lines(documents: DataFrame, percent: int = 60) -> DataFrame:
     """``doc_id, n_lines, removed`` for each row of ``documents``.
 
     Lines are the parts between line feeds that hold more than white space;
@@ -84,7 +85,7 @@ def repeated_lines(documents: DataFrame, percent: int = 85) -> DataFrame:
             .select("doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
 
 
-def without_repeated_lines(documents: DataFrame, percent: int = 85) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, percent: int = 60) -> DataFrame:
     """``documents`` with near repeats of earlier lines taken out of ``text``; other columns stay."""
     removed = (repeated_lines(documents, percent).where("size(removed) > 0").select(F.col("doc_id").alias("_id"), "removed")
                .dropDuplicates(["_id"]).withColumnRenamed("removed", "_removed"))
