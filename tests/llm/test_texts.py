@@ -97,6 +97,28 @@ def test_short_forms_do_not_run_out(spark):
     assert re.fullmatch("Frau [Ա-Ֆ][ա-ֆ]+", new["Frau Սարյան"]) and re.fullmatch("Mr [Ⲁ-ⲅ]+", new["Mr Ⲁⲃⲅ"])
 
 
+#: Made-up or published example numbers in common forms, and numbers that are none.
+NUMBERS = ["3782 822463 10005", "378282246310005", "3056 930902 5904", "4000 1234 5678 9010", "555 123 4567", "020 7946 0958", "(020) 7946 0958",
+           "07700 900123", "01 99 00 12 34", "0044 20 7946 0958", "123-45-6789", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432",
+           "2001:db8::8a2e:370:7334", "2001:0db8:0000:0000:0000:8a2e:0370:7334", "fe80::1"]
+CLEAN = ["378282246310006", "1 234 567", "10 000 000", "01.02.2003 10:30", "2019-05-12", "12:30:45", "std::vector", "3.1415926535", "1700000000000",
+         "AB12 3456", "DE89 3704"]
+
+
+def test_common_forms_of_numbers(spark):
+    """Each number is replaced as a whole by one of the same form, beside a clean one that stays."""
+    lines = [(i, f"Is {a} it, or {b}?") for i, (a, b) in enumerate(itertools.product(NUMBERS, CLEAN))]
+    lines += [(-1 - i, f"Only {b}.") for i, b in enumerate(CLEAN)]
+    shape = lambda x: re.sub("[0-9a-zA-Z]", "0", x)
+    for r in surrogates.with_surrogates(spark.createDataFrame(lines, "doc_id long, text string"), "key").collect():
+        if r.doc_id < 0:
+            assert (r.text, r.n_replaced) == (f"Only {CLEAN[-1 - r.doc_id]}.", 0)
+        else:
+            old, clean = NUMBERS[r.doc_id // len(CLEAN)], CLEAN[r.doc_id % len(CLEAN)]
+            new = re.fullmatch(r"Is (.*) it, or (.*)\?", r.text)
+            assert new[1] != old and shape(new[1]) == shape(old) and new[2] == clean and r.n_replaced == 1, r
+
+
 def _random_model(states: int) -> latent_lm.Model:
     random = np.random.default_rng(5)
     spread = lambda *shape: random.dirichlet(np.ones(shape[-1]), shape[:-1])

@@ -25,14 +25,39 @@ _TITLES = {
     "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Г-жа"],
     "m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "Г-н"],
 }
-#: Kind -> pattern (Java syntax), tried in this order at each place.
+#: Length -> countries whose account numbers (IBAN) have it.
+_IBAN = {15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+         22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST",
+         26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM", 28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA",
+         30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU"}
+
+
+def _iban(length: int, countries: str) -> str:
+    """Written in one piece or in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    last = f" [A-Z0-9]{{{rest}}}" if rest else ""
+    return rf"(?:{countries})\d\d(?:[A-Z0-9]{{{length - 4}}}|(?: [A-Z0-9]{{4}}){{{groups}}}{last})"
+
+
+_HEX = "[0-9a-fA-F]{1,4}"
+#: Card numbers of other lengths than 16 digits: other numbers look alike, so the check digit decides.
+_CHECKED = r"3[47]\d{2}[ -]?\d{6}[ -]?\d{5}|3[0689]\d{2}[ -]?\d{6}[ -]?\d{4}|4\d{12}|6\d{18}"
+#: Kind -> pattern (Java syntax), tried in this order at each place. Most begin with a look at
+#: the first characters, which rules out nearly all places at little cost.
 PATTERNS = {
     "email": rf"(?<![{_WORD}])[{_WORD}]++@[\p{{L}}\p{{N}}-]+(?:\.[\p{{L}}\p{{N}}-]+)+",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-fA-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|ghp|xoxb)[-_][0-9A-Za-z_-]{20,})(?![\p{L}\p{N}])",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "card": r"(?<![\d+])(?:\d{4}[ -]?){3}\d{4}(?!\d)",
-    "phone": r"(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)",
-    "person": r"(?<!\p{L})(?:" + "|".join(t for titles in _TITLES.values() for t in titles) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
+    "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    # Whole, or shortened by "::" in the ranges that are given out.
+    "ipv6": rf"(?={_HEX}:)(?<![\p{{L}}\p{{N}}:.])(?:(?:{_HEX}:){{7}}{_HEX}|(?:[23][0-9a-fA-F]{{3}}|[fF][cCdD][0-9a-fA-F]{{2}}|[fF][eE][89abAB][0-9a-fA-F])"
+            rf"(?::{_HEX}){{0,6}}::(?:(?:{_HEX}:){{0,5}}(?:\d{{1,3}}(?:\.\d{{1,3}}){{3}}|{_HEX}))?)(?![\p{{L}}\p{{N}}:])",
+    "iban": r"(?=[A-Z]{2}\d\d[ A-Z0-9])(?<![\p{L}\p{N}])(?:" + "|".join(_iban(*x) for x in _IBAN.items()) + r")(?![\p{L}\p{N}])",
+    "card": rf"(?=\d)(?<![\d+])(?:{_CHECKED}|6\d{{3}}(?:[ -]\d{{4}}){{3}}[ -]\d{{3}}|(?:\d{{4}}[ -]?){{3}}\d{{4}})(?!\d)",
+    "social": r"(?=\d)(?<![\d+-])(?!000|666)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?!-?\d)",
+    "phone": r"(?=[\d+(])(?:(?<![\d+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<!\d)\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)"
+             # National numbers with their leading zero.
+             r"|(?<![\d+])(?<!\d[.,:/-])(?:(?:\(0\d{1,4}\) ?|0\d{1,4}[ -])\d{3,4}[ -]?\d{3,4}|0\d(?:[ .-]\d\d){4}|00\d{1,3}(?:[ -]\d{2,4}){3,4})(?!\d))",
+    "person": r"(?=\p{Lu})(?<!\p{L})(?:" + "|".join(t for titles in _TITLES.values() for t in titles) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?",
 }
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -57,9 +82,14 @@ def _kind(entity: Column) -> Column:
     return found
 
 
-def _core(entity: Column) -> Column:
-    """What two spellings of one entity have in common."""
-    return F.lower(F.regexp_replace(entity, r"[^\p{L}\p{N}@]", ""))
+def _core(kind: Column, entity: Column) -> Column:
+    """What two spellings of one entity have in common. In network addresses, punctuation matters."""
+    return F.lower(F.when(kind.isin("ip", "ipv6"), entity).otherwise(F.regexp_replace(entity, r"[^\p{L}\p{N}@]", "")))
+
+
+def _is_entity(found: Column) -> Column:
+    """False for a number that only looks like a card's."""
+    return ~found.rlike(f"^(?:{_CHECKED})$") | F.call_function("luhn_check", F.regexp_replace(found, "[ -]", ""))
 
 
 def _byte(digest: Column, at: Column) -> Column:
@@ -108,7 +138,7 @@ def surrogate(kind: Column, entity: Column, digest: Column) -> Column:
     domain = F.when(entity == F.upper(entity), "@EXAMPLE.ORG").otherwise("@example.org")
     octets = F.concat_ws(".", (_byte(digest, F.lit(0)) % 223 + 1).cast("string"),
                          *[_byte(digest, F.lit(i)).cast("string") for i in (1, 2, 3)])
-    country = F.regexp_extract(entity, r"^(\+\d{1,3}(?=[ .(-]))?", 0)
+    country = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .(-])|\(?0|[A-Z]{2}(?=\d))?", 0)
     title = F.regexp_extract(entity, r"^\S+", 0)
     feminine = F.regexp_replace(title, r"\.$", "").isin(_TITLES["f"])
     # Names in scripts without syllables of their own.
@@ -121,7 +151,7 @@ def surrogate(kind: Column, entity: Column, digest: Column) -> Column:
         name = F.when(two, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
         person = F.when(entity.rlike(r"\p{IsCyrillic}$" if script == "cyrillic" else r"\p{IsLatin}$"), name).otherwise(person)
     return (F.when(kind == "email", F.concat(_shaped(at, digest), domain)).when(kind == "ip", octets)
-            .when(kind == "secret", _shaped(entity, digest, hexadecimal=True)).when(kind == "person", person)
+            .when(kind.isin("secret", "ipv6"), _shaped(entity, digest, hexadecimal=True)).when(kind == "person", person)
             .otherwise(F.concat(country, _shaped(F.substring(entity, F.char_length(country) + 1, F.char_length(entity)), digest))))
 
 
@@ -134,13 +164,13 @@ def _longer(kind: Column, new: Column, digest: Column, turn: Column) -> Column:
     # An address can't get longer: once those of its form run short, it is one of the private IPv6 addresses.
     private = F.concat(F.lit("fd"), F.substring(digest, 1, 2), *[F.concat(F.lit(":"), F.substring(digest, i, 4)) for i in range(3, 31, 4)])
     return (F.when(turn < 2, new).when(kind == "email", email).when(kind == "person", F.concat(new, _letters(new, more)))
-            .when(kind == "ip", F.when(turn < 5, new).otherwise(private))
+            .when(kind.isin("ip", "ipv6"), F.when(turn < 5, new).otherwise(private))
             .otherwise(F.concat(new, F.translate(more, "abcdef", "012345"))))
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``entity, surrogate`` for each distinct ``entity``, without collisions."""
-    left = write_once(entities.distinct().withColumn("kind", _kind(F.col("entity"))).withColumn("core", _core(F.col("entity")))
+    left = write_once(entities.distinct().withColumn("kind", _kind(F.col("entity"))).withColumn("core", _core(F.col("kind"), F.col("entity")))
                       .withColumn("turn", F.lit(0)), "surrogates/entities")
     taken = left.select(F.col("core").alias("new")).distinct()
     done: DataFrame | None = None
@@ -148,7 +178,7 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
         digest = F.sha2(F.concat_ws("|", F.lit(key), "kind", "core", "turn"), 512)
         new = surrogate(F.col("kind"), F.col("entity"), digest)
         tried = left.withColumn("surrogate", new).withColumn("surrogate", _longer(F.col("kind"), F.col("surrogate"), digest, F.col("turn")))
-        tried = write_once(tried.withColumn("new", _core(F.col("surrogate"))), "surrogates/tried")
+        tried = write_once(tried.withColumn("new", _core(F.col("kind"), F.col("surrogate"))), "surrogates/tried")
         # A surrogate goes to the first of those that meet in it, and to none if it is taken.
         owner = tried.groupBy("new").agg(F.min("core").alias("owner")).join(taken, "new", "left_anti")
         tried = write_once(tried.join(owner, "new", "left").withColumn("free", F.coalesce(F.col("owner") == F.col("core"), F.lit(False))),
@@ -179,11 +209,12 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
         F.struct(*columns).alias("document"), F.monotonically_increasing_id().alias("row"),
         F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)).alias("entities")), "surrogates/found")
     places = hit.select("row", F.posexplode("entities").alias("at", "entity"))
-    table = write_once(surrogates(places.select("entity"), key), "surrogates/table")
-    new = (places.join(table, "entity").groupBy("row")
-           .agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "surrogate"))), lambda x: x["surrogate"]).alias("new")))
+    table = write_once(surrogates(places.where(_is_entity(F.col("entity"))).select("entity"), key), "surrogates/table")
+    new = (places.join(table, "entity", "left").withColumn("put", F.coalesce("surrogate", "entity")).groupBy("row")
+           .agg(F.transform(F.sort_array(F.collect_list(F.struct("at", "put"))), lambda x: x["put"]).alias("new"),
+                F.count("surrogate").cast("int").alias("n_replaced")))
     between = F.split("document.text", _ANY)
     text = F.array_join(F.zip_with(between, "new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = hit.join(new, "row").select(
-        *[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in columns], F.size("new").alias("n_replaced"))
+        *[text.alias(c) if c == "text" else F.col("document")[c].alias(c) for c in columns], "n_replaced")
     return clean.unionByName(changed)
