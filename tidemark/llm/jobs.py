@@ -13,6 +13,7 @@ from tidemark.llm.curve_packing import packed_sequences
 from tidemark.llm.exact_copies import exact_copy_groups
 from tidemark.llm.latent_lm import latent_state_scores
 from tidemark.llm.near_copies import near_copy_groups
+from tidemark.llm.partition_join import joined_groups
 from tidemark.llm.resharding import reshard
 from tidemark.llm.source_mix import mixed_documents
 from tidemark.llm.surrogates import with_surrogates
@@ -95,3 +96,8 @@ def token_planes(spark: SparkSession, folder: str) -> DataFrame:
     write_token_corpus(read_documents(spark, folder), tokenizer_file("word_bpe_49k.json"), path)
     return read_token_corpus(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents joined by 90 % of common three-word shingles."""
+    ship_package(spark)
+    return joined_groups(read_documents(spark, folder), width=3, percent=90)

@@ -138,7 +138,7 @@ class _Leaders:
                 yield self.ids[a], self.ids[b]
 
 
-def _pairs(links: list[tuple[int, int]]) -> pa.RecordBatch:
+def link_batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["node", "hub"])
 
@@ -160,7 +160,7 @@ def _cluster(percent: int, slots: int):
                 held = np.frombuffer(b"".join(rows.column("slots").to_pylist()), np.uint8).reshape(-1, slots)
                 for i in range(0, len(ids), BLOCK):
                     links.update(leaders.add(ids[i:i + BLOCK], held[i:i + BLOCK]))
-            yield _pairs(list(links))
+            yield link_batch(list(links))
     return cluster
 
 
@@ -184,7 +184,7 @@ def linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent:
     return 100 * common >= percent * union
 
 
-def _stars(ids: np.ndarray, left: np.ndarray, right: np.ndarray, near: np.ndarray) -> list[tuple[int, int]]:
+def star_links(ids: np.ndarray, left: np.ndarray, right: np.ndarray, near: np.ndarray) -> list[tuple[int, int]]:
     """Each id with the smallest id that it reaches through the links ``near``."""
     none = np.iinfo(np.int64).max
     label = ids.copy()
@@ -208,11 +208,11 @@ def _verify(shingles: Callable, percent: int):
             for _, data, offsets in text_slices(pa.concat_arrays(rows.column("text").chunks)):
                 values, bounds = shingles(data, offsets)
                 sets += np.split(values, bounds[1:-1])
-            yield _pairs(_stars(ids, left, right, linked(sets, left, right, percent)))
+            yield link_batch(star_links(ids, left, right, linked(sets, left, right, percent)))
     return verify
 
 
-def _with_hubs(links: DataFrame) -> DataFrame:
+def with_hubs(links: DataFrame) -> DataFrame:
     """Links as memberships: a hub also belongs to itself."""
     itself = F.struct(F.col("hub").alias("node"), "hub")
     return links.select(F.inline(F.array(F.struct("node", "hub"), itself)))
@@ -231,7 +231,7 @@ def similar_groups(nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame]
     shared = in_band.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = in_band.join(shared, "band").join(nodes.select("node", "slots"), "node")
     ties = members.repartition("band").sortWithinPartitions("band").mapInArrow(_cluster(percent, slots), "node long, hub long")
-    clusters = connected_components(_with_hubs(ties), "node", "hub")
+    clusters = connected_components(with_hubs(ties), "node", "hub")
     blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     compared = (
         clusters.join(blocks, "component")
@@ -243,7 +243,7 @@ def similar_groups(nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame]
     links = (with_text(compared)
              .repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(_verify(shingles, percent), "node long, hub long"))
-    return connected_components(_with_hubs(links), "node", "hub")
+    return connected_components(with_hubs(links), "node", "hub")
 
 
 def near_copy_groups(documents: DataFrame, width: int = 3, percent: int = 85) -> DataFrame:
