@@ -9,7 +9,7 @@ in at most ``(r + s) * (100 - percent) / (100 + percent)`` elements.
    indexed under the part of it that falls into each segment, in its own band
    and in the next one, since links reach no further.
 2. *Allocation.* The smaller a part, the more sets have it by chance and the
-   more each look-up costs. A part of ``FEW`` shingles or less gets no entry of
+   more each look-up costs. A part of a quarter of the usual size or less gets no entry of
    its own. For the agreement so given up, another segment may differ in one
    shingle: among sets with the same small part, the next segments are indexed
    whole and with each one shingle left out. Both sides of a link share the
@@ -35,8 +35,6 @@ from tidemark.llm.tables import sorted_groups, sorted_runs, write_once
 from tidemark.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from tidemark.operators.components import connected_components
 
-#: A part of so many shingles is too common to look up.
-FEW = 2
 #: Sets and shingles that are compared with each other at once.
 BLOCK, SHINGLES = 1024, 1 << 19
 
@@ -60,8 +58,14 @@ def _few_keys(sums: np.ndarray, held: list[np.ndarray], few: np.ndarray, band: i
             yield from mix(mix(inside) + scope).tolist()
 
 
-def entries(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which each set is indexed, and each set's bounds among them."""
+def entries(sets: np.ndarray, bounds: np.ndarray, percent: int, few: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which each set is indexed, and each set's bounds among them.
+
+    A part of ``few`` shingles or less has no entry of its own; unless given,
+    that is a quarter of what falls into a segment on average.
+    """
+    if few is None:
+        few = (100 + percent) // (100 - percent) // 8
     sizes = np.diff(bounds)
     starts = size_bands(int(sizes.max(initial=1)), percent)
     keys, owners = [], []
@@ -77,7 +81,7 @@ def entries(sets: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndar
         sums = np.zeros(first[-1], dtype=np.uint64)
         np.add.at(sums, place, worth)
         of = np.repeat(np.arange(len(sizes)), segments)
-        small = (np.bincount(place, minlength=first[-1]) <= FEW) & (segments[of] > 1)
+        small = (np.bincount(place, minlength=first[-1]) <= few) & (segments[of] > 1)
         scope = band[of].astype(np.uint64) << np.uint64(32) | (np.arange(first[-1]) - first[of]).astype(np.uint64)
         keys.append(mix(sums + mix(scope))[~small])
         owners.append(of[~small])
