@@ -9,6 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from streaming_inputs import action, deliver, envelope_rows, users
+from tidemark.sources.topics import stream_topic_folder
+from tidemark.streaming.actions import run_running_counts, run_user_action_counts
+from tidemark.streaming.records import run_flat_events
 from tidemark import jobs
 from tidemark.functions.text import utc_text
 from tidemark.plans.reference import reference_sql
@@ -42,3 +46,21 @@ def test_utc_text_when_clocks_go_back(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert found == [f"2026-11-01 {hour:02d}:30:00.123" for hour in (5, 6, 7, 8)]
+
+
+def test_utc_text_after_a_snapshot_job(spark, scratch):
+    """A job that writes snapshots leaves another session active; text and state partitions don't follow it."""
+    stage = f"{scratch}/stage"
+    deliver(spark, envelope_rows([action(1)]), stage, "a")
+    stream = lambda: stream_topic_folder(spark, stage, file_glob="*.parquet")
+    saved = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        run_running_counts(stream(), f"{scratch}/a", f"{scratch}/ck-a")
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        (row,) = run_flat_events(stream(), f"{scratch}/b", f"{scratch}/ck-b").collect()
+        assert row.timestamp == "2026-05-04 00:00:00"
+        lookup = users(spark, [(1, "Ada", 31)])
+        run_user_action_counts(stream(), lookup, f"{scratch}/c", f"{scratch}/ck-c", state_partitions=3)
+        assert len([p for p in os.listdir(f"{scratch}/ck-c/state/0") if p.isdigit()]) == 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", saved)

@@ -51,7 +51,7 @@ def _consume(args) -> None:
     # Kafka delivers each offset once under a checkpoint; a folder may hold copies.
     dedupe = not args.servers
     if args.console:
-        stream = action_stream(envelope, dedupe=dedupe).select("id")
+        stream = action_stream(envelope, "id", dedupe=dedupe).select("id")
         counts = enrich_counts(running_count(stream), users)
         run(console_writer(counts, "complete", checkpoint=args.checkpoint), args.run_seconds)
         return

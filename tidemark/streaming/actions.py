@@ -3,7 +3,7 @@ feed and the counts joined to a lookup that is re-read as it changes.
 
 Each job takes an envelope stream (see ``sources.topics``), a checkpoint
 folder and a target folder, runs under ``streaming.run.run`` and returns what
-its sink holds. State (record keys seen, counts per id) lives in the
+its sink holds. State (offsets seen, counts per id) lives in the
 checkpoint, so a restart resumes without recounting; the number of state
 partitions is fixed by ``spark.sql.shuffle.partitions`` at the first start.
 """
@@ -19,6 +19,7 @@ from tidemark.operators.events import (
 )
 from tidemark.operators.records import of_topic, with_payload
 from tidemark.schemas import ACTIONS_TOPIC, RECORD_KEY, USER_PROFILE
+from tidemark.streaming.arrivals import first_arrivals
 from tidemark.streaming.run import (
     append_writer, batch_writer, committed_attempts, latest_snapshot, run, snapshot_writer,
     write_attempt,
@@ -37,21 +38,23 @@ FEED = StructType([USER_PROFILE["user_name"], USER_PROFILE["user_age"],
                    StructField("action", StringType()), StructField("timestamp", StringType())])
 
 
-def action_stream(envelope: DataFrame, topic: str = ACTIONS_TOPIC,
+def action_stream(envelope: DataFrame, *columns: str, topic: str = ACTIONS_TOPIC,
                   keep=None, dedupe: bool = True) -> DataFrame:
-    """Distinct records of the actions topic with parsed ``id`` and ``action``.
-
-    Works on tables and streams. On a stream the record keys seen so far are
-    kept in state, so a copy arriving in a later batch is still dropped.
-    A checkpointed Kafka subscription already delivers each offset once;
-    ``dedupe=False`` skips that per-record state for such sources. ``keep``
+    """Distinct records of the actions topic: their key, then ``columns``.
+
+    ``columns`` are drawn from ``timestamp`` and the parsed ``id`` and
+    ``action`` (all three unless named; naming them keeps the others out of
+    the shuffle). Works on tables and streams. On a stream the offsets seen so
+    far are kept in state, so a copy arriving in a later batch is still
+    dropped. A checkpointed Kafka subscription already delivers each offset
+    once; ``dedupe=False`` skips that state for such sources. ``keep``
     filters the rows after de-duplication (filtering earlier would make
     Catalyst evaluate the parse twice).
     """
     rows = with_payload(of_topic(envelope, topic)).select(
-        *RECORD_KEY, "timestamp", "id", "action")
+        *RECORD_KEY, *(columns or ("timestamp", "id", "action")))
     if dedupe:
-        rows = rows.dropDuplicates(RECORD_KEY)
+        rows = first_arrivals(rows)
     return rows if keep is None else rows.where(keep)
 
 
@@ -59,7 +62,7 @@ def run_running_counts(envelope: DataFrame, target: str, checkpoint: str,
                        run_seconds: float | None = None,
         progress: list | None = None) -> DataFrame:
     """Cumulative messages per parsed id (null ids as one group)."""
-    counts = running_count(action_stream(envelope).select("id"))
+    counts = running_count(action_stream(envelope, "id").select("id"))
     run(snapshot_writer(counts, target, checkpoint), run_seconds, progress)
     return latest_snapshot(envelope.sparkSession, target, COUNTS)
 
@@ -76,7 +79,7 @@ def run_user_action_counts(envelope: DataFrame, users: DataFrame, target: str,
     ``dedupe=False`` (exactly-once sources such as Kafka) the only state is
     one count per id.
     """
-    counts = running_count(action_stream(envelope, dedupe=dedupe).select("id"))
+    counts = running_count(action_stream(envelope, "id", dedupe=dedupe).select("id"))
     result = enrich_counts(counts, users, keep_key=keep_id)
     run(snapshot_writer(result, target, checkpoint), run_seconds, progress, state_partitions)
     return latest_snapshot(envelope.sparkSession, target,
@@ -103,7 +106,7 @@ def run_refreshing_enrichment(envelope: DataFrame, users_path: str, target: str,
     the next snapshot without restarting the job.
     """
     spark = envelope.sparkSession
-    counts = running_count(action_stream(envelope).select("id"))
+    counts = running_count(action_stream(envelope, "id").select("id"))
 
     def write_enriched(batch: DataFrame, batch_id: int) -> None:
         users = spark.read.schema(USER_PROFILE).parquet(users_path)
@@ -121,7 +124,7 @@ def run_hourly_user_counts(envelope: DataFrame, target: str, checkpoint: str,
     No watermark: every record counts however late it arrives, so the
     state keeps one row per (id, hour) ever seen.
     """
-    rows = action_stream(envelope, keep=F.col("id").isNotNull())
+    rows = action_stream(envelope, "id", "timestamp", keep=F.col("id").isNotNull())
     counts = (rows.groupBy("id", F.window("timestamp", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("events"))
               .select("id", F.col("w.start").alias("window_start"),
@@ -147,7 +150,7 @@ def run_batch_message_counts(envelope: DataFrame, target: str, checkpoint: str,
     folder so a replayed batch never adds a second row.
     """
     spark = envelope.sparkSession
-    rows = action_stream(envelope).select("id", "timestamp")
+    rows = action_stream(envelope, "id", "timestamp").select("id", "timestamp")
 
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         summary = batch.agg(F.count(F.lit(1)).alias("messages"),

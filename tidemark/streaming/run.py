@@ -50,13 +50,12 @@ def run(writer: DataStreamWriter, run_seconds: float | None = None,
     """
     if run_seconds is None:
         writer = writer.trigger(availableNow=True)
-    session = SparkSession.getActiveSession()
-    overrides: dict[str, str] = {}
-    if session is not None:
-        overrides = {key: value for key, value in STATE_DEFAULTS.items()
-                     if session.conf.get(key, None) is None}
-        if state_partitions is not None:
-            overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
+    # The active session can be another stream's own copy; the query starts from this one.
+    session = writer._spark
+    overrides = {key: value for key, value in STATE_DEFAULTS.items()
+                 if session.conf.get(key, None) is None}
+    if state_partitions is not None:
+        overrides["spark.sql.shuffle.partitions"] = str(state_partitions)
     previous = {key: session.conf.get(key, None) for key in overrides}
     for key, value in overrides.items():
         session.conf.set(key, value)
