@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["topic_records", "user_profiles", "send_receipts", "partition_offsets"]
+TABLES = ["topic_records", "user_profiles", "send_receipts", "partition_offsets", "journey_records"]
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -12,7 +12,12 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same
 from tidemark.operators.ordered import sliced, with_previous, with_row_number, with_running_sum
+from tidemark.plans.clocks import corrected_record_times
+from tidemark.plans.journeys import session_funnel
+from tidemark.plans.reference import reference_sql
+from tidemark.sources.tables import BusTables
 
 
 def _rows(seed: int):
@@ -116,3 +121,14 @@ def test_no_hot_group_leaves_one_slice(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "g string, pos int")
     rows = sliced(df, ["g"], F.col("pos"), target_rows=10).collect()
     assert {(r._slice, r._hot) for r in rows} == {(0, False)}
+
+
+@pytest.mark.parametrize("name", ["corrected_record_times", "session_funnel"])
+def test_reports_with_forced_slices(spark, odd, name):
+    """Small slices and blocks give what the reference SQL gives, also for the busiest user and partition."""
+    tables = BusTables(spark, odd)
+    if name == "session_funnel":
+        found = session_funnel(tables.journeys, target_rows=40)
+    else:
+        found = corrected_record_times(tables.records, tables.receipts, block=11, target_rows=40)
+    assert_same(found, odd, reference_sql(name))

@@ -10,6 +10,7 @@ the session's ``spark.checkpoint.dir`` and return what their sink holds.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,17 @@ from pyspark.sql import functions as F
 from tidemark.operators import events as transforms
 from tidemark.operators.records import action_events, distinct_records, of_topic
 from tidemark.plans import (
-    activity, delivery, estimates, graph, models, payloads, profiles, receipts, windows,
+    activity, clocks, delivery, estimates, graph, journeys, models, payloads, profiles, receipts, repair,
+    windows,
 )
 from tidemark.session import run_dir
-from tidemark.schemas import ACTIONS_TOPIC
+from tidemark.schemas import ACTIONS_TOPIC, RECORD_KEY
 from tidemark.sources.generate import generate_action_events as generate_events
 from tidemark.sources.tables import BusTables
-from tidemark.sources.topics import publish_to_folder, read_topic_folder, stream_topic_folder
+from tidemark.sources.topics import (
+    KEYED, bounded_topic_stream, keyed_by_user, publish_records, publish_to_folder, read_publications,
+    read_topic_folder, stream_topic_folder,
+)
 from tidemark.streaming import actions as streams
 from tidemark.streaming import records as record_streams
 
@@ -122,6 +127,23 @@ def topic_archive(spark: SparkSession, root: str) -> DataFrame:
                                             checkpoint=f"{work}/checkpoint")
 
 
+def compact_topic_archive(spark: SparkSession, root: str) -> DataFrame:
+    """The archive by topic and UTC day kept in few files: small ones are merged while the stream goes on."""
+    work = run_dir(spark, "compact_topic_archive")
+    records = _tables(spark, root).records
+    stream = bounded_topic_stream(records, f"{work}/backlog", limit=records.count() // 12 + 1)
+    return record_streams.run_merged_archive(stream, target=f"{work}/out", checkpoint=f"{work}/checkpoint")
+
+
+def limited_count_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Running counts over a backlog taken a tenth at a time, as the newest three snapshots."""
+    work = run_dir(spark, "limited_count_snapshots")
+    records = of_topic(_tables(spark, root).records, ACTIONS_TOPIC)
+    limit = max(1, math.ceil(distinct_records(records.select(*RECORD_KEY)).count() / 10))
+    return streams.run_limited_counts(bounded_topic_stream(records, f"{work}/backlog", limit),
+                                      target=f"{work}/out", checkpoint=f"{work}/checkpoint")
+
+
 def stream_payload_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Each message body passed once while its repeats arrive within a ten-minute watermark."""
     work = run_dir(spark, "stream_payload_dedup")
@@ -183,6 +205,14 @@ def publish_actions(spark: SparkSession, root: str) -> DataFrame:
     return read_topic_folder(spark, f"{work}/topic", "member-actions-out")
 
 
+def rekey_topic_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Action messages published again with the user id as key, each user's in one partition in time order."""
+    work = run_dir(spark, "rekey_topic_by_user")
+    publish_records(keyed_by_user(_tables(spark, root).records, "member-actions-by-user"), f"{work}/topic", publish_id=0)
+    return read_publications(spark, f"{work}/topic", KEYED).select(
+        "source_partition", "source_offset", F.col("key").cast("string").alias("key"), "value", "timestamp", "partition", "offset")
+
+
 # Parsing and validation ------------------------------------------------------------------
 
 def parsed_action_events(spark: SparkSession, root: str) -> DataFrame:
@@ -208,6 +238,11 @@ def payload_shape_profile(spark: SparkSession, root: str) -> DataFrame:
     return payloads.payload_shape_profile(_tables(spark, root).records)
 
 
+def quarantine_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined messages read again leniently; those repaired move to the table of valid ones."""
+    return repair.repair_quarantine(_tables(spark, root).records, run_dir(spark, "quarantine_repair"))[0]
+
+
 # Lookup quality --------------------------------------------------------------------------
 
 def profile_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -220,6 +255,11 @@ def conflicting_profile_ids(spark: SparkSession, root: str) -> DataFrame:
     return profiles.conflicting_profile_ids(_tables(spark, root).profiles)
 
 
+def unique_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """The lookup with repeated and conflicting rows settled into one profile per id."""
+    return profiles.unique_user_profiles(_tables(spark, root).profiles)
+
+
 def unmatched_event_ids(spark: SparkSession, root: str) -> DataFrame:
     """Payload ids without a lookup row, with their message counts and time range."""
     t = _tables(spark, root)
@@ -303,6 +343,17 @@ def partition_throughput_per_minute(spark: SparkSession, root: str) -> DataFrame
 
 # Producer delivery log -------------------------------------------------------------------
 
+def undelivered_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that no acknowledgement proves delivered, as the work list for sending again."""
+    return receipts.undelivered_messages(_tables(spark, root).receipts)
+
+
+def corrected_record_times(spark: SparkSession, root: str) -> DataFrame:
+    """Action records with the time of producers whose clocks run wrong put right."""
+    t = _tables(spark, root)
+    return clocks.corrected_record_times(t.records, t.receipts)
+
+
 def publish_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per producer run: messages, attempts, failures, deliveries and acknowledged-but-missing
     records.
@@ -509,3 +560,10 @@ def sink_complete(spark: SparkSession, root: str) -> DataFrame:
     return record_streams.run_action_code_counts(_topic_stream(spark, root),
                                                  target=f"{work}/out",
                                                  checkpoint=f"{work}/checkpoint")
+
+
+# Journeys --------------------------------------------------------------------------------
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per visit, the order in which the user went through the action families."""
+    return journeys.session_funnel(_tables(spark, root).journeys)

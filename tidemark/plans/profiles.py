@@ -69,3 +69,9 @@ def users_without_events(records: DataFrame, profiles: DataFrame) -> DataFrame:
     seen = action_events(records, "id", keep=F.col("id").isNotNull()).select("id").distinct()
     per_id = profiles.groupBy("id").agg(F.count(F.lit(1)).alias("profile_rows"))
     return per_id.join(seen, on="id", how="left_anti")
+
+
+def unique_user_profiles(profiles: DataFrame) -> DataFrame:
+    """One profile per id: the row with the greatest age, as ages only rise, then the greatest name."""
+    return (profiles.groupBy("id").agg(F.max(F.struct("user_age", "user_name")).alias("_row"))
+            .select("id", "_row.user_name", "_row.user_age"))

@@ -54,7 +54,7 @@ def read_partition_offsets(spark: SparkSession, path: str) -> DataFrame:
 
 
 class BusTables:
-    """The four tables of one data set, read lazily from a folder."""
+    """The tables of one data set, read lazily from a folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -67,6 +67,10 @@ class BusTables:
     def records(self) -> DataFrame:
         return read_topic_dump(self.spark, self.path("topic_records"))
 
+    @property
+    def journeys(self) -> DataFrame:
+        return read_topic_dump(self.spark, self.path("journey_records"))
+
     @property
     def profiles(self) -> DataFrame:
         return load_user_dimension(self.spark, self.path("user_profiles"))

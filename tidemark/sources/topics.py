@@ -16,8 +16,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from tidemark.functions.text import utf8_text
+from tidemark.operators.ordered import DEFAULT_TARGET_ROWS, with_row_number
+from tidemark.operators.records import action_events
 from tidemark.schemas import ENVELOPE
 from tidemark.streaming.run import finished_attempts, mark_finished
 
@@ -65,6 +68,18 @@ def stream_topic_folder(spark: SparkSession, folder: str, topic: str | None = No
     return stream
 
 
+def bounded_topic_stream(records: DataFrame, folder: str, limit: int, topic: str | None = None) -> DataFrame:
+    """Stream of a waiting backlog in micro-batches of at most ``limit`` records.
+
+    The file source takes whole files, so the backlog is first written to the
+    new folder ``folder`` in files of that size. (A Kafka subscription needs no copy: it has
+    the option ``maxOffsetsPerTrigger``.)
+    """
+    files = records.count() // limit + 2  # dealt out evenly, with some room in each
+    records.repartition(files).write.option("maxRecordsPerFile", limit).parquet(folder)
+    return stream_topic_folder(records.sparkSession, folder, topic, max_files_per_trigger=1)
+
+
 def kafka_sink_options(servers: str, topic: str, retries: int = 5,
                        extra: dict[str, str] | None = None) -> dict[str, str]:
     """Options of an idempotent Kafka write with up to ``retries`` resends."""
@@ -91,21 +106,43 @@ def publish_stream_to_kafka(messages: DataFrame, servers: str, topic: str, check
             .option("checkpointLocation", checkpoint))
 
 
+def publication_path(folder: str, number: int, attempt: str) -> str:
+    return f"{folder.rstrip('/')}/publish_id={number}/attempt={attempt}"
+
+
+def publish_records(records: DataFrame, folder: str, publish_id: int) -> str:
+    """Write ``records`` as they are as one publication, and mark it when all files are in place.
+
+    Every try writes its own ``publish_id=<id>/attempt=<uuid>`` folder and
+    nothing is overwritten. Readers take one finished attempt per publication,
+    so a retried publication does not add copies and a failed try leaves
+    nothing visible. Returns the folder written.
+    """
+    attempt = uuid.uuid4().hex
+    target = publication_path(folder, publish_id, attempt)
+    records.write.mode("errorifexists").parquet(target)
+    mark_finished(records.sparkSession, folder.rstrip("/"), "publish_id", publish_id, attempt)
+    return target
+
+
+def read_publications(spark: SparkSession, folder: str, schema: StructType = ENVELOPE, paths: list[str] | None = None) -> DataFrame:
+    """The records of all finished publications in a topic folder, or of those at ``paths``."""
+    if paths is None:
+        marks = finished_attempts(spark, folder.rstrip("/"), "publish_id").collect()
+        paths = [publication_path(folder, m.number, m.attempt) for m in marks]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def publish_to_folder(messages: DataFrame, folder: str, topic: str, publish_id: int) -> str:
     """Append ``value`` rows to a Parquet topic folder, exactly once per ``publish_id``.
 
-    Every try writes its own ``publish_id=<id>/attempt=<uuid>`` folder and
-    nothing is overwritten. Readers (:func:`read_topic_folder`) take one
-    committed attempt per publication, so a retried publication does not
-    add copies and a failed try leaves nothing visible. Each message gets a
-    record key like a bus would give it: the Spark partition that wrote it
-    and an offset unique within that partition across publications (distinct
-    ``publish_id`` values below 2^30). Returns the folder written.
+    Each message gets a record key like a bus would give it: the Spark
+    partition that wrote it and an offset unique within that partition across
+    publications (distinct ``publish_id`` values below 2^30). Returns the
+    folder written.
     """
     if not 0 <= publish_id < 2 ** 30:
         raise ValueError("publish_id must be an integer in [0, 2^30)")
-    attempt = uuid.uuid4().hex
-    target = f"{folder.rstrip('/')}/publish_id={publish_id}/attempt={attempt}"
     key = F.col("key") if "key" in messages.columns else F.lit(None).cast("binary")
     row = F.monotonically_increasing_id()
     index = F.col("_row").bitwiseAND(F.lit((1 << _INDEX_BITS) - 1))
@@ -115,9 +152,27 @@ def publish_to_folder(messages: DataFrame, folder: str, topic: str, publish_id:
         F.lit(topic).alias("topic"), F.spark_partition_id().alias("partition"),
         offset.alias("offset"), F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"))
-    envelope.write.mode("errorifexists").parquet(target)
-    mark_finished(messages.sparkSession, folder.rstrip("/"), "publish_id", publish_id, attempt)
-    return target
+    return publish_records(envelope, folder, publish_id)
+
+
+KEYED = StructType([*ENVELOPE.fields, StructField("source_partition", IntegerType()), StructField("source_offset", LongType())])
+
+
+def keyed_by_user(records: DataFrame, topic: str, partitions: int = 12, target_rows: int = DEFAULT_TARGET_ROWS) -> DataFrame:
+    """Distinct action records placed anew, so that each user's messages lie in one partition in time order.
+
+    The key is the parsed id in decimal. Offsets run from 0 without gaps and
+    are given out in parallel: a partition is cut into slices by time, and each slice
+    starts where those before it end. Messages without an id are spread over all partitions.
+    """
+    rows = action_events(records, "timestamp", "value", "id").withColumnsRenamed({"partition": "source_partition", "offset": "source_offset"})
+    spread = F.when(F.col("id").isNull(), F.xxhash64("source_partition", "source_offset")).otherwise(F.xxhash64("id"))
+    placed = rows.withColumn("partition", F.pmod(spread, F.lit(partitions)).cast("int"))
+    numbered = with_row_number(placed, ["partition"], ["timestamp", "source_partition", "source_offset"],
+                               F.unix_micros("timestamp"), "_n", target_rows)
+    return numbered.select(F.col("id").cast("string").cast("binary").alias("key"), "value", F.lit(topic).alias("topic"), "partition",
+                           (F.col("_n") - 1).alias("offset"), "timestamp", F.lit(0).alias("timestampType"),
+                           "source_partition", "source_offset")
 
 
 def read_topic_folder(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
@@ -125,12 +180,7 @@ def read_topic_folder(spark: SparkSession, folder: str, topic: str | None = None
 
     One finished attempt is read per publication.
     """
-    folder = folder.rstrip("/")
-    marks = finished_attempts(spark, folder, "publish_id").collect()
-    paths = [f"{folder}/publish_id={m.number}/attempt={m.attempt}" for m in marks]
-    if not paths:
-        return spark.createDataFrame([], "topic string, value string")
-    rows = spark.read.schema(ENVELOPE).parquet(*paths)
+    rows = read_publications(spark, folder)
     if topic is not None:
         rows = rows.where(F.col("topic") == F.lit(topic))
     return rows.select("topic", utf8_text(F.col("value")).alias("value"))

@@ -22,7 +22,7 @@ from tidemark.schemas import ACTIONS_TOPIC, RECORD_KEY, USER_PROFILE
 from tidemark.streaming.arrivals import first_arrivals
 from tidemark.streaming.run import (
     append_writer, batch_writer, committed_attempts, latest_snapshot, run, snapshot_writer,
-    write_attempt,
+    stored_snapshots, write_attempt,
 )
 
 COUNTS = StructType([StructField("id", LongType()), StructField("count", LongType(), False)])
@@ -67,6 +67,14 @@ def run_running_counts(envelope: DataFrame, target: str, checkpoint: str,
     return latest_snapshot(envelope.sparkSession, target, COUNTS)
 
 
+def run_limited_counts(envelope: DataFrame, target: str, checkpoint: str, keep: int = 3,
+                       run_seconds: float | None = None, progress: list | None = None) -> DataFrame:
+    """The newest ``keep`` snapshots of the running counts: ``snapshot, id, count``."""
+    counts = running_count(action_stream(envelope, "id").select("id"))
+    run(snapshot_writer(counts, target, checkpoint, keep=keep), run_seconds, progress)
+    return stored_snapshots(envelope.sparkSession, target, COUNTS, keep)
+
+
 def run_user_action_counts(envelope: DataFrame, users: DataFrame, target: str,
                            checkpoint: str, run_seconds: float | None = None,
                            keep_id: bool = False, progress: list | None = None,

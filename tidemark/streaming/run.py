@@ -7,16 +7,19 @@
   checkpoint makes each micro-batch land exactly once.
 * Complete-mode results (the whole aggregate after each batch) go through
   ``foreachBatch`` as one Parquet snapshot per batch id. Each attempt writes
-  its own ``snapshot=<id>/attempt=<uuid>`` folder and nothing is ever
-  overwritten or deleted; a replayed batch adds an identical attempt. A write
+  its own ``snapshot=<id>-<uuid>`` folder and nothing is ever
+  overwritten; a replayed batch adds an identical attempt. A write
   that has ended is marked, and readers take one marked attempt of the newest
-  snapshot, so one that stopped midway is never read.
+  snapshot, so one that stopped midway is never read. Only the newest few
+  snapshots are kept; those of an earlier process stay in storage, unread.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tidemark.storage import made, made_below, remove
 
 # State settings for a query whose session leaves them unset: state in
 # RocksDB (on local disk, not the executor heap), changelog checkpoints and no
@@ -36,6 +40,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+#: Snapshots that stay stored, so that a reader of an older one can finish.
+KEPT_SNAPSHOTS = 3
+
 
 def run(writer: DataStreamWriter, run_seconds: float | None = None,
         progress: list | None = None, state_partitions: int | None = None) -> StreamingQuery:
@@ -96,13 +103,13 @@ FINISHED = StructType([StructField("number", LongType()), StructField("attempt",
 def mark_finished(spark: SparkSession, target: str, kind: str, number: int, attempt: str) -> None:
     """Record that all files of an attempt are in place: a one-row file, written after them."""
     row = spark.createDataFrame([(number, attempt)], FINISHED).coalesce(1)
-    row.write.mode("append").parquet(f"{target}/_finished_{kind}")
+    row.write.parquet(made(f"{target}/_finished_{kind}/{number}-{attempt}"))
 
 
 def finished_attempts(spark: SparkSession, target: str, kind: str) -> DataFrame:
     """One finished attempt per number; retries of a number hold the same rows."""
     try:
-        marks = spark.read.schema(FINISHED).parquet(f"{target}/_finished_{kind}")
+        marks = spark.read.schema(FINISHED).option("recursiveFileLookup", "true").parquet(f"{target}/_finished_{kind}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -113,15 +120,24 @@ def finished_attempts(spark: SparkSession, target: str, kind: str) -> DataFrame:
 def write_attempt(batch: DataFrame, target: str, kind: str, number: int) -> None:
     """Write ``batch`` as a new attempt of ``target/<kind>=<number>``."""
     attempt = uuid.uuid4().hex
-    batch.write.mode("errorifexists").parquet(f"{target}/{kind}={number:020d}/attempt={attempt}")
+    batch.write.mode("errorifexists").parquet(made(f"{target}/{kind}={number:020d}-{attempt}"))
     mark_finished(batch.sparkSession, target, kind, number, attempt)
 
 
+def expire(spark: SparkSession, target: str, kind: str, newest: int, keep: int) -> None:
+    """Remove what this process wrote for numbers up to ``newest - keep``."""
+    for path in made_below(target):
+        found = re.search(rf"/(?:{kind}=|_finished_{kind}/)(\d+)", path[len(target):])
+        if found and int(found[1]) <= newest - keep:
+            remove(spark, [path])
+
+
 def snapshot_writer(stream: DataFrame, target: str, checkpoint: str,
-                    output_mode: str = "complete") -> DataStreamWriter:
-    """Write the whole result after every micro-batch as ``target/snapshot=<id>``."""
+                    output_mode: str = "complete", keep: int = KEPT_SNAPSHOTS) -> DataStreamWriter:
+    """Write the whole result after every micro-batch as ``target/snapshot=<id>``, and keep the newest ``keep``."""
     def write_snapshot(batch: DataFrame, batch_id: int) -> None:
         write_attempt(batch, target, "snapshot", batch_id)
+        expire(batch.sparkSession, target, "snapshot", batch_id, keep)
 
     return (stream.writeStream.outputMode(output_mode).foreachBatch(write_snapshot)
             .option("checkpointLocation", checkpoint))
@@ -150,7 +166,7 @@ def committed_attempts(spark: SparkSession, target: str, kind: str) -> dict[int,
     stopped midway are never seen and no data folder is listed.
     """
     rows = finished_attempts(spark, target, kind).orderBy("number").collect()
-    return {r.number: f"{target}/{kind}={r.number:020d}/attempt={r.attempt}" for r in rows}
+    return {r.number: f"{target}/{kind}={r.number:020d}-{r.attempt}" for r in rows}
 
 
 def committed_attempt(spark: SparkSession, target: str, kind: str, below: int | None = None) -> str | None:
@@ -159,7 +175,7 @@ def committed_attempt(spark: SparkSession, target: str, kind: str, below: int |
     if below is not None:
         found = found.where(F.col("number") < below)
     newest = found.orderBy(F.desc("number")).first()
-    return newest and f"{target}/{kind}={newest.number:020d}/attempt={newest.attempt}"
+    return newest and f"{target}/{kind}={newest.number:020d}-{newest.attempt}"
 
 
 def latest_snapshot(spark: SparkSession, target: str, schema: StructType) -> DataFrame:
@@ -168,3 +184,11 @@ def latest_snapshot(spark: SparkSession, target: str, schema: StructType) -> Dat
     if folder is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder)
+
+
+def stored_snapshots(spark: SparkSession, target: str, schema: StructType, keep: int = KEPT_SNAPSHOTS) -> DataFrame:
+    """The newest ``keep`` snapshots, each row with its ``snapshot`` number."""
+    newest = sorted(committed_attempts(spark, target, "snapshot").items())[-keep:]
+    parts = [spark.read.schema(schema).parquet(path).select(F.lit(number).cast("long").alias("snapshot"), "*") for number, path in newest]
+    empty = spark.createDataFrame([], StructType([StructField("snapshot", LongType()), *schema]))
+    return reduce(DataFrame.unionAll, parts, empty)
