@@ -72,3 +72,13 @@ def test_odd_rows(documents, nothing):
     kept = fuzzy_lines.without_repeated_lines(documents)
     assert kept.columns == documents.columns and kept.count() == documents.count()
     assert fuzzy_lines.repeated_lines(nothing).count() == 0
+
+
+def test_rows_without_id_keep_their_own_lines(spark):
+    """Made-up texts without doc_id, or with the same one: only the repeated line goes."""
+    shared, alone = _line(1), [_line(i) for i in range(2, 8)]
+    texts = [(None, f"{alone[0]}\n{alone[1]}"), (None, f"{shared}\n{alone[2]}"), (None, f"{alone[3]}\n{shared}"), (7, f"{shared}\n{alone[4]}"), (7, f"{alone[5]}\n{shared}")]
+    table = spark.createDataFrame([(i, t, "x", "y") for i, t in texts], "doc_id long, text string, removed string, copy string")
+    left = fuzzy_lines.without_repeated_lines(table).collect()
+    lines = [line for r in left for line in r.text.split("\n")]
+    assert sorted(lines) == sorted([shared, *alone]) and {(r.removed, r.copy) for r in left} == {("x", "y")}

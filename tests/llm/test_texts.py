@@ -33,18 +33,30 @@ def test_measurements(spark, rows, documents):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == _measures(r.text)
 
 
-def test_policies_and_ablation(documents, rows):
+@pytest.mark.parametrize("policy", ["v1", "v2"])
+def test_policies_and_ablation(documents, rows, policy):
     ledger = quality_rules.with_failures(quality_rules.measured(documents)).select("failed")
-    bits = [r.failed for r in ledger.collect()]
-    found = {r.rule: r for r in quality_rules.ablation(ledger, "v1").collect()}
-    for i, rule in enumerate(quality_rules.RULES):
+    places = {rule: i for i, rule in enumerate(quality_rules.RULES) if rule in quality_rules.POLICIES[policy]}
+    bits = [r.failed & sum(1 << i for i in places.values()) for r in ledger.collect()]
+    found = {r.rule: r for r in quality_rules.ablation(ledger, policy).collect()}
+    assert set(found) == set(places)
+    for rule, i in places.items():
         assert found[rule].failing == sum(b >> i & 1 for b in bits)
         assert found[rule].only_this == bits.count(1 << i)
         assert found[rule].rejected == sum(b > 0 for b in bits)
-    passing = quality_rules.passing(documents, "v1")
+    passing = quality_rules.passing(documents, policy)
     assert passing.columns == documents.columns and passing.count() == bits.count(0)
 
 
+def test_scripts_without_blanks(spark):
+    """Made-up texts: long ones pass in any script, short ones in none."""
+    signs = "".join(chr(0x4E00 + i * 37 % 20000) for i in range(3000))
+    thai = "".join(chr(0x0E01 + i * 7 % 40) for i in range(400))
+    texts = [signs, "。".join(signs[i:i + 30] for i in range(0, 900, 30)), thai, signs[:30], "x" * 3000, "word " * 3]
+    found = quality_rules.passing(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "v2")
+    assert sorted(r.doc_id for r in found.collect()) == [0, 1, 2]
+
+
 #: Invented entities of each kind; none belongs to anyone.
 ENTITIES = ["anna.b7@mail.example.com", "+1 (614) 555-0101", "203.0.113.77", "4000 1234 5678 9010", "Frau Muster", "Mr. John Sample",
             "Г-жа Иванова", "04dbebab91ab85687d33eeaaf9ac699e1188f962"]
@@ -122,7 +134,7 @@ def test_common_forms_of_numbers(spark):
 def _random_model(states: int) -> latent_lm.Model:
     random = np.random.default_rng(5)
     spread = lambda *shape: random.dirichlet(np.ones(shape[-1]), shape[:-1])
-    return latent_lm.Model(spread(states), spread(states, states), spread(states, latent_lm.CLASSES).T)
+    return latent_lm.Model(spread(states), spread(states, states), spread(states, 60).T)
 
 
 def test_forward_sums_over_all_paths():
@@ -140,6 +152,31 @@ def test_expected_counts_add_up():
     assert np.allclose(emit[:9].sum(axis=1), 1) and np.isclose(emit[9:].sum(), 0)
 
 
+def test_segments_go_on_where_the_text_was():
+    """Two segments of one text tell almost what the whole text tells; only the beginning counts as a first state."""
+    model, classes = _random_model(3), np.random.default_rng(2).integers(0, 60, 200).astype(np.uint32)
+    whole = latent_lm.expected_counts(model, classes, np.array([0]), np.array([200]))
+    parts = latent_lm.expected_counts(model, classes, np.array([0, 100]), np.array([100, 100]), np.array([True, False]))
+    assert np.allclose(whole[0], parts[0], atol=0.01) and np.isclose(parts[1].sum(), 198)
+    assert np.abs(whole[2] - parts[2]).sum() < 1
+
+
+def test_classes_grow_with_the_vocabulary():
+    """The classes' probabilities add up to one, whatever their number."""
+    sizes = []
+    for distinct in (10, 10**7, 10**9):
+        own = latent_lm.class_count(distinct)
+        head = [(i * 7919, 50) for i in range(100)]
+        shared = {}
+        for word, n in head:
+            tokens, words = shared.get(word & (own - 1), (0, 0))
+            shared[word & (own - 1)] = tokens + n, words + 1
+        known = latent_lm.vocabulary(head, shared, 20, 5020, 101)
+        sizes.append(own)
+        assert abs((10.0 ** known.class_logs).sum() - 1) < 0.15
+    assert sizes == sorted(set(sizes))
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark):
     """Texts of two made-up vocabularies: the model should notice which one a text uses."""
     random = np.random.default_rng(1)

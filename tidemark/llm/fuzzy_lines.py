@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.near_copies import signatures, similar_groups
@@ -34,42 +34,46 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, data, offsets in text_slices(batch.column("text"), CACHED):
             slots = mix(signatures(*character_shingles(data, offsets, WIDTH), SLOTS)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).slice(first, len(slots)) for c in ("node", "doc_id", "at")),
-                 pa.array([row.tobytes() for row in slots], pa.binary())], names=["node", "doc_id", "at", "slots"])
+                [*(batch.column(c).slice(first, len(slots)) for c in ("node", "doc_id", "copy", "at")),
+                 pa.array([row.tobytes() for row in slots], pa.binary())], names=["node", "doc_id", "copy", "at", "slots"])
+
+
+def _copy() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
 
 
 def repeated_lines(documents: DataFrame, percent: int = 60) -> DataFrame:
-    """``doc_id, n_lines, removed`` for each row of ``documents``.
+    """``doc_id, copy, n_lines, removed`` for each row of ``documents``; ``copy`` is a hash of its text.
 
     Lines are the parts between line feeds that hold more than white space;
     ``removed`` lists the numbers (from 0, all lines counted) of those that
     equal or nearly equal an earlier line: one of the same document or of one
     with a smaller doc_id. Similarity is the share of common ``WIDTH``-character
-    shingles, with case and runs of white space set aside. Rows that repeat a
-    doc_id are one document with several texts; null and empty texts have no
+    shingles, with case and runs of white space set aside. Rows that share a
+    doc_id, or have none, are told apart by their text; null and empty texts have no
     lines. Distinct lines are told apart by a 64-bit hash.
     """
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), _copy().alias("copy"))
     # Most texts have single blanks only, and need no replacing.
     uneven = F.contains("text", F.lit("  "))
     for mark in "\t\v\f\r":
         uneven |= F.contains("text", F.lit(mark))
     even = F.when(uneven, F.regexp_replace("text", "[\\x20\\x09\\x0B-\\x0D]+", " ")).otherwise(F.col("text"))
-    lines = (texts.select("doc_id", F.posexplode(F.split(even, "\n")).alias("at", "line"))
-             .select("doc_id", "at", F.lower(F.btrim("line")).alias("text")).where("text != ''")
+    lines = (texts.select("doc_id", "copy", F.posexplode(F.split(even, "\n")).alias("at", "line"))
+             .select("doc_id", "copy", "at", F.lower(F.btrim("line")).alias("text")).where("text != ''")
              .withColumn("node", F.xxhash64("text")))
-    places = write_once(lines.mapInArrow(_signatures, "node long, doc_id long, at int, slots binary"), "fuzzy_lines/places")
-    nodes = write_once(places.groupBy("node").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("copies"),
+    places = write_once(lines.mapInArrow(_signatures, "node long, doc_id long, copy long, at int, slots binary"), "fuzzy_lines/places")
+    nodes = write_once(places.groupBy("node").agg(F.min(F.struct("doc_id", "copy", "at")).alias("first"), F.count("*").alias("copies"),
                                                   F.first("slots").alias("slots")), "fuzzy_lines/nodes")
     band = lambda i: F.xxhash64(F.lit(i), F.substring("slots", ROWS * i + 1, ROWS))
-    at_first = nodes.select("node", F.col("first.doc_id").alias("_doc"), F.col("first.at").alias("at"))
+    at_first = nodes.select("node", F.col("first.doc_id").alias("_doc"), F.col("first.copy").alias("_copy"), F.col("first.at").alias("at"))
 
     def with_text(rows: DataFrame) -> DataFrame:
         """A line's text is read where it comes first, so that copies don't multiply."""
         same = lines["doc_id"].eqNullSafe(F.col("_doc"))
         return (lines.join(rows.join(at_first, "node").withColumnsRenamed({"node": "_node", "at": "_at"}),
-                           (lines["node"] == F.col("_node")) & (lines["at"] == F.col("_at")) & same)
-                .drop("_node", "_at", "_doc", "doc_id", "at"))
+                           (lines["node"] == F.col("_node")) & (lines["at"] == F.col("_at")) & (lines["copy"] == F.col("_copy")) & same)
+                .drop("_node", "_at", "_doc", "_copy", "doc_id", "copy", "at"))
 
     groups = similar_groups(nodes.select("node", "slots", F.array(*[band(i) for i in range(BANDS)]).alias("bands")), with_text,
                             lambda data, offsets: distinct(*character_shingles(data, offsets, WIDTH)), percent, SLOTS)
@@ -78,17 +82,20 @@ def repeated_lines(documents: DataFrame, percent: int = 60) -> DataFrame:
         "component", F.coalesce("component", "node"))
     stays = known.groupBy("component").agg(F.min("first").alias("stays"))
     known = write_once(known.join(stays, "component").select("node", "stays"), "fuzzy_lines/components")
-    removed = (places.join(known, "node").where(F.struct("doc_id", "at") != F.col("stays"))
-               .groupBy("doc_id").agg(F.array_sort(F.collect_set("at")).alias("removed")))
-    counted = texts.select("doc_id", F.size(F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")).alias("n_lines"))
-    return (counted.join(removed.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-            .select("doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
+    removed = (places.join(known, "node").where(F.struct("doc_id", "copy", "at") != F.col("stays"))
+               .groupBy("doc_id", "copy").agg(F.array_sort(F.collect_set("at")).alias("removed")))
+    counted = texts.select("doc_id", "copy", F.size(F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")).alias("n_lines"))
+    own = removed.withColumnsRenamed({"doc_id": "_id", "copy": "_copy"})
+    return (counted.join(own, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("copy") == F.col("_copy")), "left")
+            .select("doc_id", "copy", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed")))
 
 
 def without_repeated_lines(documents: DataFrame, percent: int = 60) -> DataFrame:
-    """``documents`` with near repeats of earlier lines taken out of ``text``; other columns stay."""
-    removed = (repeated_lines(documents, percent).where("size(removed) > 0").select(F.col("doc_id").alias("_id"), "removed")
-               .dropDuplicates(["_id"]).withColumnRenamed("removed", "_removed"))
-    left = F.filter(F.split("text", "\n"), lambda x, i: ~F.array_contains(F.coalesce("_removed", F.array().cast("array<int>")), i))
-    return (documents.join(removed, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-            .withColumn("text", F.array_join(left, "\n")).select(*documents.columns))
+    """``documents`` with near repeats of earlier lines taken out of ``text``; other columns, whatever their names, stay."""
+    removed = (repeated_lines(documents, percent).where("size(removed) > 0")
+               .select(F.struct("doc_id", "copy").alias("_key"), F.col("removed").alias("_removed")).dropDuplicates(["_key"]))
+    whole = documents.select(F.struct(*documents.columns).alias("_row"), F.struct(F.col("doc_id").cast("long").alias("doc_id"), _copy().alias("copy")).alias("_own"))
+    left = F.filter(F.split("_row.text", "\n"), lambda x, i: ~F.array_contains("_removed", i))
+    text = F.when(F.col("_removed").isNull(), F.col("_row.text")).otherwise(F.array_join(left, "\n"))
+    return (whole.join(removed, F.col("_own").eqNullSafe(F.col("_key")), "left")
+            .withColumn("_row", F.col("_row").withField("text", text)).select("_row.*"))

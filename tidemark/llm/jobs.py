@@ -38,7 +38,7 @@ def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, its lines that equal or nearly equal an earlier line of the corpus."""
     ship_package(spark)
-    return fuzzy_lines.repeated_lines(read_documents(spark, folder))
+    return fuzzy_lines.repeated_lines(read_documents(spark, folder)).drop("copy")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,8 @@ when rule *i* failed. A policy is a named, versioned set of rules, so a verdict
 is one bitwise AND, and the effect of adding or dropping a rule is computed
 from counts per distinct ``failed`` value, without reading a text again.
 
-A word is a run of characters other than ASCII white space.
+A word is a run of characters other than ASCII white space. Policies from
+``v2`` on measure texts in scripts without blanks by their characters.
 """
 
 from __future__ import annotations
@@ -26,18 +27,28 @@ RULES = {
     "many_symbols": "10 * n_symbols > n_words",
     "long_words": "word_chars > 25 * n_words",
     "shouting": "2 * n_capitals > word_chars",
+    "short": "2 * n_words + n_unspaced < 40",
+    "symbols_in_text": "20 * n_symbols > 2 * n_words + n_unspaced",
+    "long_spaced_words": "word_chars > 25 * n_words + 2 * n_unspaced",
 }
 
 #: Policy version -> names of its rules.
 POLICIES = {
     "base": ["few_words", "repeated_passages"],
-    "v1": list(RULES),
+    "v1": ["few_words", "repeated_passages", "repeated_lines", "many_symbols", "long_words", "shouting"],
+    "v2": ["short", "repeated_passages", "repeated_lines", "symbols_in_text", "long_spaced_words", "shouting"],
 }
 
+#: Characters of scripts that put no blanks between words; two of them count as one word.
+UNSPACED = "\\p{IsHan}\\p{IsHiragana}\\p{IsKatakana}\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}\\p{IsTibetan}"
+
 
 def measured(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with the measurements of each whole text (null: empty) added as
-    ``n_words, word_chars, n_capitals, n_symbols, n_lines, n_dup_lines, n_repeat_words``.
+    ``n_words, word_chars, n_unspaced, n_capitals, n_symbols, n_lines, n_dup_lines, n_repeat_words``.
+
+    ``n_unspaced`` counts characters of scripts without blanks, and is 0 where
+    there are enough words of usual length.
 
     Columns of these names are replaced.
     """
@@ -53,6 +64,8 @@ def measured(documents: DataFrame, text: str = "text") -> DataFrame:
            .withColumn("_lines", lines)
            .withColumn("_words", F.transform(words, lambda w: F.xxhash64(w)))
            .withColumn("n_words", F.size("_words").cast("long"))
+           .withColumn("n_unspaced", F.when((F.col("n_words") < 20) | (F.col("word_chars") > 12 * F.col("n_words")), kept(f"[^{UNSPACED}]+"))
+                       .otherwise(F.lit(0).cast("long")))
            .withColumn("n_lines", F.size("_lines").cast("long"))
            .withColumn("n_dup_lines", (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long")))
     return _repeated_words(out).drop("_lines", "_words")
