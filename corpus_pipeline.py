@@ -19,7 +19,7 @@ from tidemark.llm.tables import read_documents, ship_package, write_once
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the current quality policy."""
-    return quality_rules.passing(docs, "v1")
+    return quality_rules.passing(docs, "v2")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

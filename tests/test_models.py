@@ -66,3 +66,19 @@ def test_forecast_holds_out_last_day(spark):
         # Counts are noisy (about Poisson): allow 10% plus one standard deviation.
         mean = sum(truth) / 24
         assert model_error <= 0.1 * mean + mean ** 0.5, (topic, model_error, mean)
+
+
+def test_forecast_follows_the_last_day(spark):
+    """A hundred even days, and a few records of clocks that run days ahead or behind (made up for the test)."""
+    from pyspark.sql import functions as F
+
+    from tidemark.plans.models import hourly_volume_forecast, user_behavior_clusters
+
+    day = F.when(F.col("id") < 9600, F.floor(F.col("id") / 96)).when(F.col("id") < 9603, 103).otherwise(-30)
+    at = F.timestamp_seconds(F.lit(1767225600) + day * 86400 + F.col("id") % 96 * 900)
+    records = spark.range(9606).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+                                       at.alias("timestamp"), F.lit(None).cast("binary").alias("value"))
+    hours = {r.hour for r in hourly_volume_forecast(records).collect()}
+    assert {h.date() for h in hours} == {dt.date(2026, 4, 11)} and len(hours) == 24
+    assert hourly_volume_forecast(records.limit(0)).count() == 0
+    assert user_behavior_clusters(records.limit(0)).count() == 0

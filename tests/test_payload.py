@@ -35,6 +35,8 @@ CASES = [
     ('{"id":1,"id":"2","action":"I"}', None, "I"),
     ('{"id":1,"id":null,"action":"I"}', None, "I"),
     ('{"id":"1","id":2,"action":"I"}', 2, "I"),
+    ('{"id":1,"\\u0069d":"x","action":"I"}', None, "I"),
+    ('{"\\u0069d":1,"id":2,"action":"I"}', 2, "I"),
     ("{'id':2,'action':'J'}", None, None),
     ('{"id":1,"action":"L"} tail', 1, "L"),
     ('[{"id":1,"action":"H"}]', None, None),

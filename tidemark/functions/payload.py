@@ -21,7 +21,7 @@ path stays a single typed parse:
 
 * a repeated ``id`` member whose last value is not an integer keeps the
   earlier integer in a typed parse; rows whose body names ``"id"`` twice
-  are re-read with a ``variant`` field that records the last value's type;
+  or has escapes are re-read with a ``variant`` field that records the last value's type;
 * a 20-digit number as ``action`` renders as text that looks like a valid
   action code; such rows are re-read to learn whether it was a string.
 """
@@ -55,9 +55,10 @@ def parse_payload(value: Column) -> Column:
     body = body_text(value)
     typed = F.from_json(body, schemas.PAYLOAD, JSON_OPTIONS)
     typed_id = typed.getField("id")
-    # Only bodies that name "id" twice can disagree with the typed parse.
+    # Only bodies that name "id" twice, perhaps with an escape, can disagree with the typed parse.
     first = F.position(F.lit('"id"'), body)
-    repeated_id = (first > 0) & (F.position(F.lit('"id"'), body, first + 1) > 0)
+    repeated_id = (((first > 0) & (F.position(F.lit('"id"'), body, first + 1) > 0))
+                   | F.contains(body, F.lit("\\u00")))
     last_id = _variant_field(body, "id")
     checked_id = (
         F.when(~repeated_id | typed_id.isNull(), typed_id)
