@@ -109,6 +109,21 @@ def test_short_forms_do_not_run_out(spark):
     assert re.fullmatch("Frau [Ա-Ֆ][ա-ֆ]+", new["Frau Սարյան"]) and re.fullmatch("Mr [Ⲁ-ⲅ]+", new["Mr Ⲁⲃⲅ"])
 
 
+def test_one_entity_in_several_spellings(spark):
+    """Made-up names and numbers: a family keeps its name, and a number its digits, however written."""
+    people = ["Mr John Sample", "Mr. Sample", "Mrs Jane Sample", "Mr Jack Sample", "Herr John Muster"]
+    numbers = ["+1 (614) 555-0101", "+16145550101", "(614) 555-0101", "614-555-0101", "+44 20 7946 0958", "0044 20 7946 0958"]
+    table = spark.createDataFrame([(e,) for e in people + numbers], "entity string")
+    new = {r.entity: r.surrogate for r in surrogates.surrogates(table, "key").collect()}
+    names = [new[p].split(" ") for p in people]
+    assert [n[0] for n in names] == ["Mr", "Mr.", "Mrs", "Mr", "Herr"]
+    assert len({n[-1] for n in names[:4]}) == 1 and names[4][-1] != names[0][-1]
+    assert names[0][1] == names[4][1] and len({names[i][1] for i in (0, 2, 3)}) == 3
+    digits = [re.sub("[^0-9]", "", new[n]) for n in numbers]
+    assert digits[0] == digits[1] == "1" + digits[2] == "1" + digits[3] and digits[5] == "00" + digits[4]
+    assert len(set(digits)) == 4 and digits[4].startswith("44")
+
+
 #: Made-up or published example numbers in common forms, and numbers that are none.
 NUMBERS = ["3782 822463 10005", "378282246310005", "3056 930902 5904", "4000 1234 5678 9010", "555 123 4567", "020 7946 0958", "(020) 7946 0958",
            "07700 900123", "01 99 00 12 34", "0044 20 7946 0958", "123-45-6789", "DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432",

@@ -4,7 +4,8 @@ A surrogate is derived from a secret key and the entity with case and
 punctuation put aside, so the same person, number or address gets the same
 surrogate in every document and spelling. Letters become letters of the same
 case and script, digits become digits, and punctuation stays; names keep their
-title and get a given name of the same gender and script.
+title and get a given name of the same gender and script. Given and family names
+are replaced each for itself, so a family keeps one name.
 
 Formats are short, so two entities can meet in one surrogate, or a surrogate can
 be an entity of the corpus. All distinct entities are checked together, and
@@ -75,16 +76,37 @@ _SYLLABLES = {"latin": ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "ra", "s
 _LETTERS = {"latin": "abdefgiklmnorstu", "cyrillic": "абвгдеиклмнорсту", "greek": "αβγδεικλμνοπρστω", "armenian": "աբգդեզիլկհնոպսրտ"}
 
 
+#: Country code of a phone number, written with a plus or two zeros.
+_COUNTRY = r"(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: What marks the parts of a name: a given name with its gender, and a family name.
+_PART = "^(?:given-[fm]|family) "
+
+
 def _kind(entity: Column) -> Column:
     found = F.lit(None).cast("string")
     for kind, pattern in reversed(PATTERNS.items()):
         found = F.when(entity.rlike(f"^(?:{pattern})$"), kind).otherwise(found)
-    return found
+    return F.when(entity.rlike(_PART), F.regexp_extract(entity, "^[a-z]+", 0)).otherwise(found)
+
+
+def _parts(entity: Column) -> Column:
+    """A person's given and family name, marked as such; any other entity as it is."""
+    words = F.split(entity, " ")
+    title = F.regexp_replace(words[0], r"\.$", "")
+    given = F.concat(F.when(title.isin(_TITLES["f"]), "given-f ").otherwise("given-m "), words[1])
+    family = F.concat(F.lit("family "), F.element_at(words, -1))
+    person = F.when(F.size(words) > 2, F.array(given, family)).otherwise(F.array(family))
+    return F.when(_kind(entity) == "person", person).otherwise(F.array(entity))
 
 
 def _core(kind: Column, entity: Column) -> Column:
-    """What two spellings of one entity have in common. In network addresses, punctuation matters."""
-    return F.lower(F.when(kind.isin("ip", "ipv6"), entity).otherwise(F.regexp_replace(entity, r"[^\p{L}\p{N}@]", "")))
+    """What two spellings of one entity have in common. In network addresses, punctuation matters.
+
+    A phone number is the same with two zeros for the plus, and in North America without its country code.
+    """
+    plain = F.regexp_replace(entity, r"[^\p{L}\p{N}@]", "")
+    phone = F.regexp_replace(F.regexp_replace(plain, "^00", ""), r"^1(\d{10})$", "$1")
+    return F.lower(F.when(kind.isin("ip", "ipv6"), entity).when(kind == "phone", phone).otherwise(plain))
 
 
 def _is_entity(found: Column) -> Column:
@@ -138,20 +160,18 @@ def surrogate(kind: Column, entity: Column, digest: Column) -> Column:
     domain = F.when(entity == F.upper(entity), "@EXAMPLE.ORG").otherwise("@example.org")
     octets = F.concat_ws(".", (_byte(digest, F.lit(0)) % 223 + 1).cast("string"),
                          *[_byte(digest, F.lit(i)).cast("string") for i in (1, 2, 3)])
-    country = F.regexp_extract(entity, r"^(?:\+\d{1,3}(?=[ .(-])|\(?0|[A-Z]{2}(?=\d))?", 0)
-    title = F.regexp_extract(entity, r"^\S+", 0)
-    feminine = F.regexp_replace(title, r"\.$", "").isin(_TITLES["f"])
+    country = F.regexp_extract(entity, rf"^(?:{_COUNTRY}|\(?0|[A-Z]{{2}}(?=\d))?", 0)
+    mark = F.regexp_extract(entity, _PART, 0)
     # Names in scripts without syllables of their own.
     word = lambda first: F.initcap(_letters(entity, F.substring(digest, first, 8)))
-    two = entity.rlike(r" \p{Lu}\p{Ll}+ ")
-    person = F.when(two, F.concat_ws(" ", title, word(1), word(9))).otherwise(F.concat_ws(" ", title, word(9)))
+    person = F.when(kind == "given", word(1)).otherwise(word(9))
     for script, syllables in _SYLLABLES.items():
-        given = F.when(feminine, _pick(_GIVEN["f", script], _byte(digest, F.lit(0)))).otherwise(_pick(_GIVEN["m", script], _byte(digest, F.lit(0))))
+        given = F.when(mark == "given-f ", _pick(_GIVEN["f", script], _byte(digest, F.lit(0)))).otherwise(_pick(_GIVEN["m", script], _byte(digest, F.lit(0))))
         family = F.initcap(F.concat(*[_pick(syllables, _byte(digest, F.lit(i))) for i in range(1, 6)]))
-        name = F.when(two, F.concat_ws(" ", title, given, family)).otherwise(F.concat_ws(" ", title, family))
+        name = F.when(kind == "given", given).otherwise(family)
         person = F.when(entity.rlike(r"\p{IsCyrillic}$" if script == "cyrillic" else r"\p{IsLatin}$"), name).otherwise(person)
     return (F.when(kind == "email", F.concat(_shaped(at, digest), domain)).when(kind == "ip", octets)
-            .when(kind.isin("secret", "ipv6"), _shaped(entity, digest, hexadecimal=True)).when(kind == "person", person)
+            .when(kind.isin("secret", "ipv6"), _shaped(entity, digest, hexadecimal=True)).when(kind.isin("given", "family"), F.concat(mark, person))
             .otherwise(F.concat(country, _shaped(F.substring(entity, F.char_length(country) + 1, F.char_length(entity)), digest))))
 
 
@@ -163,13 +183,22 @@ def _longer(kind: Column, new: Column, digest: Column, turn: Column) -> Column:
     email = F.concat(at, F.when(new == F.upper(new), F.upper(letters)).otherwise(letters), F.regexp_extract(new, "@.*$", 0))
     # An address can't get longer: once those of its form run short, it is one of the private IPv6 addresses.
     private = F.concat(F.lit("fd"), F.substring(digest, 1, 2), *[F.concat(F.lit(":"), F.substring(digest, i, 4)) for i in range(3, 31, 4)])
-    return (F.when(turn < 2, new).when(kind == "email", email).when(kind == "person", F.concat(new, _letters(new, more)))
+    return (F.when(turn < 2, new).when(kind == "email", email).when(kind.isin("given", "family"), F.concat(new, _letters(new, more)))
             .when(kind.isin("ip", "ipv6"), F.when(turn < 5, new).otherwise(private))
             .otherwise(F.concat(new, F.translate(more, "abcdef", "012345"))))
 
 
 def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``entity, surrogate`` for each distinct ``entity``, without collisions."""
+    parts = write_once(entities.distinct().select("entity", F.posexplode(_parts(F.col("entity"))).alias("at", "part")), "surrogates/parts")
+    new = parts.join(_settled(parts.select(F.col("part").alias("entity")), key).withColumnRenamed("entity", "part"), "part")
+    names = F.transform(F.sort_array(F.collect_list(F.struct("at", F.regexp_replace("surrogate", _PART, "").alias("new")))), lambda x: x["new"])
+    title = F.when(F.max(F.col("part").rlike(_PART)), F.concat(F.regexp_extract("entity", r"^\S+ ", 0))).otherwise("")
+    return new.groupBy("entity").agg(F.concat(title, F.array_join(names, " ")).alias("surrogate"))
+
+
+def _settled(entities: DataFrame, key: str) -> DataFrame:
+    """Surrogates of entities and parts of names, derived until each has its own."""
     left = write_once(entities.distinct().withColumn("kind", _kind(F.col("entity"))).withColumn("core", _core(F.col("kind"), F.col("entity")))
                       .withColumn("turn", F.lit(0)), "surrogates/entities")
     taken = left.select(F.col("core").alias("new")).distinct()
