@@ -232,11 +232,13 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
     """
     columns = [c for c in documents.columns if c != "n_replaced"]
     documents = documents.select(*columns)
-    found = F.col("text").rlike(_ANY)
-    clean = documents.where(~F.coalesce(found, F.lit(False))).withColumn("n_replaced", F.lit(0))
-    hit = write_once(documents.where(found).select(
+    # The search costs far more than a copy, so its result is kept for all texts.
+    searched = write_once(documents.select(
         F.struct(*columns).alias("document"), F.monotonically_increasing_id().alias("row"),
-        F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)).alias("entities")), "surrogates/found")
+        F.regexp_extract_all("text", F.lit(_ANY), F.lit(0)).alias("entities")), "surrogates/searched")
+    none = F.coalesce(F.size("entities") < 1, F.lit(True))
+    clean = searched.where(none).select("document.*", F.lit(0).alias("n_replaced"))
+    hit = searched.where(~none)
     places = hit.select("row", F.posexplode("entities").alias("at", "entity"))
     table = write_once(surrogates(places.where(_is_entity(F.col("entity"))).select("entity"), key), "surrogates/table")
     new = (places.join(table, "entity", "left").withColumn("put", F.coalesce("surrogate", "entity")).groupBy("row")
