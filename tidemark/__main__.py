@@ -44,9 +44,10 @@ def _consume(args) -> None:
     spark = build_session("tidemark-consume")
     if args.servers:
         envelope = stream_kafka_topic(spark, args.servers, args.topic,
-                                      fail_on_data_loss=args.fail_on_data_loss)
+                                      fail_on_data_loss=args.fail_on_data_loss,
+                                      extra={"maxOffsetsPerTrigger": str(args.batch_limit)} if args.batch_limit else None)
     else:
-        envelope = stream_topic_folder(spark, args.folder, topic=args.topic)
+        envelope = stream_topic_folder(spark, args.folder, topic=args.topic, max_files_per_trigger=args.batch_limit)
     users = load_user_dimension(spark, args.users)
     # Kafka delivers each offset once under a checkpoint; a folder may hold copies.
     dedupe = not args.servers
@@ -94,6 +95,8 @@ def main(argv: list[str] | None = None) -> None:
     consume.add_argument("--target", help="folder for result snapshots")
     consume.add_argument("--run-seconds", type=float, default=None,
                          help="stop after this long; default: drain available input")
+    consume.add_argument("--batch-limit", type=int, default=None,
+                         help="most records (of a folder: files) taken in one micro-batch")
     consume.add_argument("--fail-on-data-loss", action="store_true")
     consume.add_argument("--console", action="store_true")
     consume.add_argument("--show", type=int, default=20)

@@ -55,7 +55,9 @@ def stream_topic_folder(spark: SparkSession, folder: str, topic: str | None = No
     """Envelope stream of a Parquet topic folder, optionally one topic only.
 
     ``file_glob`` restricts the files read (for a folder holding other
-    tables too); ``max_files_per_trigger`` bounds each micro-batch.
+    tables too); ``max_files_per_trigger`` bounds each micro-batch. Every
+    file counts: a folder that publishers write to is subscribed to with
+    ``streaming.publications.run_subscription``.
     """
     reader = spark.readStream.schema(ENVELOPE)
     if file_glob:
