@@ -12,6 +12,8 @@ from tidemark.llm.words import text_slices, shingle_hashes, word_hashes
 
 import pyarrow as pa
 
+from conftest import passage
+
 
 def _sets(texts: list[str | None], width: int) -> list[frozenset]:
     out = []
@@ -91,6 +93,32 @@ def test_blocks_of_a_large_cluster_agree(monkeypatch, documents, rows):
     assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == want
 
 
+def test_work_grows_with_the_cluster(monkeypatch, spark, nothing):
+    """Variants of one made-up template, among them some that only reach each other: few texts are read twice."""
+    monkeypatch.setattr(near_copies, "BLOCK", 20)
+    base = passage(1, 120).split(" ")
+    far = base[:100] + passage(2, 14).split(" ")  # like the template, but below the threshold
+    texts = [" ".join([*(far if i % 40 == 0 else base), f"page{i}"]) for i in range(400)]
+    read = []
+    verified = near_copies._verified_groups
+
+    def counted(clusters, with_text, verify):
+        return verified(clusters, lambda rows: read.append(rows.count()) or with_text(rows), verify)
+
+    monkeypatch.setattr(near_copies, "_verified_groups", counted)
+    found = near_copies.near_copy_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == _near(list(enumerate(texts)), 3, 85)
+    assert sum(read) < 4 * len(texts)  # all pairs of blocks would take 20 times
+
+
+def test_copies_in_many_blocks(monkeypatch, documents, rows):
+    """A large group meets its texts in several tasks; nothing changes but that."""
+    want = Counter(exact_copies.exact_copy_groups(documents).collect())
+    monkeypatch.setattr(exact_copies, "BLOCK", 2)
+    assert Counter(exact_copies.exact_copy_groups(documents).collect()) == want
+    assert Counter(exact_copies.exact_copy_groups(documents, chunk=64, primes=((5, 2), (7, 3))).drop("turn").collect()) == want
+
+
 def test_shingles_are_those_of_the_words():
     texts = ["a b c d", "A B  c\td", "", None, "a b", "a b a b a b a b"]
     for _, data, offsets in text_slices(pa.array(texts)):

@@ -88,6 +88,25 @@ def test_packing(documents, rows):
     assert len(sequences) <= sum(r.length for r in found) // 64 + 9  # at most one short sequence a range
 
 
+def test_ranges_hold_equal_bytes(spark, nothing):
+    """Made-up texts of which few are long, and those alike: each range gets its share of bytes, in the curve's order."""
+    texts = [(i, "long alike " * 90 if i % 8 == 0 else f"word{i} other{i % 7}") for i in range(2000)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    found = curve_packing.packed_sequences(table, BYTES, length=64, range_bytes=(20_000, 10_000)).collect()
+    assert sum(r.length for r in found) == sum(len(x.ids) + 1 for x in Tokenizer.from_file(BYTES).encode_batch([t for _, t in texts]))
+    held = Counter()
+    for doc in {(r.doc_id, r.sequence_id >> 40) for r in found}:
+        held[doc[1]] += len(texts[doc[0]][1]) + 1
+    assert len(held) == -(-sum(len(t) + 1 for _, t in texts) // 20_000)
+    assert max(held.values()) < 1.8 * sum(held.values()) / len(held)
+
+
+def test_blocks_follow_the_size_of_a_source():
+    assert source_mix._block_counts([10**9, 10**6, 3]) == [10915, 2739, 3]
+    many = source_mix._block_counts([1] * 10**5 + [10**7])
+    assert sum(many) <= source_mix.BLOCKS + len(many) and many[-1] > source_mix.BLOCKS // 3
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = curve_packing.hilbert_keys(cells, bits=3)

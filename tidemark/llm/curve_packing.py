@@ -4,7 +4,8 @@ Words are hashed to random signs, a document's mean sign in each of a few
 dimensions is its place in a small cube, and the Hilbert curve turns places
 into one number that keeps near places near. Documents are range-sorted by that
 number and packed in its order, so that a sequence holds related texts and
-near copies lie side by side. The token stream of each range is cut into full
+near copies lie side by side. Ranges are cut by bytes of text, since long texts
+gather in one part of the curve. The token stream of each range is cut into full
 sequences: only the last one of a range has padding.
 """
 
@@ -24,6 +25,10 @@ from tidemark.llm.tokens import encoder
 from tidemark.llm.words import text_slices, word_hashes
 
 DIMENSIONS, BITS = 4, 8
+#: Stretches of the curve whose bytes are counted; the driver and every task hold a row for each.
+STRETCHES = 1 << 16
+#: Bytes of text in a range at most and, where there are more tasks than such ranges, at least.
+RANGE_BYTES = (1 << 27, 1 << 22)
 
 
 def places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -102,7 +107,29 @@ def _rows(pieces: list[tuple]) -> pa.RecordBatch:
         [pa.array(column, kind) for column, kind in zip(zip(*pieces), _COLUMNS.values())], names=list(_COLUMNS))
 
 
-def packed_sequences(documents: DataFrame, tokenizer: str, length: int = 1024, end: int = 0) -> DataFrame:
+def _in_ranges(placed: DataFrame, most: int, least: int) -> DataFrame:
+    """``placed`` (``place, tie, text``) in partitions that follow the curve and hold nearly equal numbers of bytes.
+
+    A stretch that lies in several ranges is dealt among them by ``tie``.
+    """
+    spark = placed.sparkSession
+    stretch = F.shiftright("place", DIMENSIONS * BITS - (STRETCHES.bit_length() - 1))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    held = sorted(placed.groupBy(stretch.alias("stretch")).agg(F.sum(size).alias("bytes")).collect())
+    total = sum(r.bytes for r in held)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(-(-total // most), min(tasks, total // least), 1)
+    ends = np.cumsum([0, *(r.bytes for r in held)]) * (ranges / max(total, 1))
+    bounds = spark.createDataFrame([(r.stretch, float(a), float(b)) for r, a, b in zip(held, ends, ends[1:])],
+                                   "_stretch long, _from double, _to double")
+    part = F.pmod("tie", F.lit(1 << 20)) / (1 << 20)
+    at = F.least(F.floor(F.col("_from") + part * (F.col("_to") - F.col("_from"))), F.lit(ranges - 1)).cast("int")
+    return (placed.withColumn("_stretch", stretch).join(F.broadcast(bounds), "_stretch")
+            .repartitionById(ranges, at).sortWithinPartitions("place", "tie"))
+
+
+def packed_sequences(documents: DataFrame, tokenizer: str, length: int = 1024, end: int = 0,
+                     range_bytes: tuple[int, int] = RANGE_BYTES) -> DataFrame:
     """The pieces of ``documents`` in sequences of at most ``length`` tokens.
 
     ``tokenizer`` is the file of a byte-level vocabulary; ``end`` is the id put
@@ -110,11 +137,11 @@ def packed_sequences(documents: DataFrame, tokenizer: str, length: int = 1024, e
     doc_tokens, sequence_id, offset, ids``: where it starts in its document and
     in its sequence, and its ids as little-endian 32-bit integers. A null or
     empty text is the end id alone. Each row is a document of its own, also
-    when rows repeat. Sequence ids grow along the curve, with gaps.
+    when rows repeat. Sequence ids grow along the curve, with gaps. A document is
+    never divided among ranges, so one longer than ``range_bytes`` makes a range longer.
     """
     # Equal texts have equal keys; the second key lets a range end among them.
     placed = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-              .withColumn("place", F.pandas_udf(curve_keys, "long")("text")).withColumn("tie", F.xxhash64("doc_id")))
+              .withColumn("place", F.pandas_udf(curve_keys, "long")("text")).withColumn("tie", F.xxhash64("doc_id", "text")))
     kinds = ", ".join(f"{name} {'binary' if name == 'ids' else 'long'}" for name in _COLUMNS)
-    return (placed.repartitionByRange("place", "tie").sortWithinPartitions("place", "tie")
-            .select("doc_id", "text").mapInArrow(_pack(tokenizer, length, end), kinds))
+    return _in_ranges(placed, *range_bytes).select("doc_id", "text").mapInArrow(_pack(tokenizer, length, end), kinds)

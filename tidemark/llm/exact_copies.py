@@ -23,6 +23,8 @@ from tidemark.llm.tables import write_once
 PRIMES = ((2147483647, 911382323), (2147483629, 972663749))
 CHUNK = 1 << 20
 BLOCK = 1000
+#: Groups that can be dealt into blocks: their list is small enough for every task.
+DEALT = 1 << 17
 
 
 def _hash_chunks(primes: tuple[tuple[int, int], ...], chunk: int):
@@ -80,13 +82,25 @@ def _chunks(texts: DataFrame, chunk: int) -> DataFrame:
     return texts.withColumn("at", F.explode(starts)).withColumn("text", F.substring("text", F.col("at"), F.lit(chunk)))
 
 
-def _differing(texts: DataFrame, keys: list[str], chunk: int) -> DataFrame:
+def _with_group(rows: DataFrame, groups: DataFrame, keys: list[str], large: int, how: str = "inner") -> DataFrame:
+    """``rows`` joined with their group; those of a group of more than ``large`` rows (``n``) meet it in many tasks.
+
+    The block that a row is dealt to is part of the join's key, and such a group is there once for each.
+    """
+    blocks = F.when(F.col("n") > large, F.ceil(F.col("n") / BLOCK)).otherwise(1)
+    hot = groups.where(F.col("n") > large).select(*keys, blocks.alias("_blocks"))
+    dealt = rows.join(F.broadcast(hot), keys, "left").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id", "text_sha256"), F.coalesce("_blocks", F.lit(1)))).drop("_blocks")
+    return dealt.join(groups.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))), [*keys, "block"], how)
+
+
+def _differing(texts: DataFrame, keys: list[str], chunk: int, large: int, turn: int) -> DataFrame:
     """``doc_id, text_sha256`` of texts that differ from the one text chosen for their ``keys``."""
-    chosen = texts.groupBy(*keys).agg(F.max_by("text_sha256", F.struct("doc_id", "text_sha256")).alias("chosen"),
-                                      F.count("*").alias("n"))
-    blocks = F.ceil(F.col("n") / BLOCK)
-    # A large group's members are dealt into blocks, and its chosen text is read once for each.
-    members = (texts.join(chosen, keys).withColumn("block", F.pmod(F.xxhash64("doc_id", "text_sha256"), blocks)))
+    chosen = write_once(texts.groupBy(*keys).agg(F.max_by("text_sha256", F.struct("doc_id", "text_sha256")).alias("chosen"),
+                                                 F.count("*").alias("n")), f"exact_copies/chosen-{turn}")
+    members = _with_group(texts, chosen, keys, large)
+    # A large group's chosen text is read once for each of its blocks.
+    blocks = F.when(F.col("n") > large, F.ceil(F.col("n") / BLOCK)).otherwise(1)
     leader = (members.where(F.col("text_sha256") == F.col("chosen"))
               .groupBy(*keys, "n").agg(F.first("text").alias("text"))
               .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))))
@@ -107,8 +121,9 @@ def exact_copy_groups(documents: DataFrame, chunk: int = CHUNK,
     """
     keys = ["bytes", "print_a", "print_b", "turn"]
     rows = write_once(fingerprints(documents, chunk, primes).withColumn("turn", F.lit(0)), "exact_copies/fingerprints")
-    several = write_once(rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").drop("n"), "exact_copies/several")
-    nominated = rows.join(several, keys).select("doc_id", "text_sha256", *keys).distinct()
+    large = max(BLOCK, rows.count() // DEALT)  # fewer than DEALT groups can be larger
+    several = write_once(rows.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1"), "exact_copies/several")
+    nominated = _with_group(rows, several, keys, large).select("doc_id", "text_sha256", *keys).distinct()
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_sha256", F.sha2("text", 256))
     same = texts["doc_id"].eqNullSafe(nominated["doc_id"]) & (texts["text_sha256"] == nominated["text_sha256"])
@@ -116,7 +131,7 @@ def exact_copy_groups(documents: DataFrame, chunk: int = CHUNK,
                        "exact_copies/texts")
     turn = 0
     while True:
-        differing = write_once(_differing(texts, keys, chunk), f"exact_copies/differing-{turn}")
+        differing = write_once(_differing(texts, keys, chunk, large, turn), f"exact_copies/differing-{turn}")
         if differing.isEmpty():
             break
         turn += 1
@@ -125,11 +140,11 @@ def exact_copy_groups(documents: DataFrame, chunk: int = CHUNK,
         rows = (rows.join(again, moved(rows), "left")
                 .withColumn("turn", F.when(F.col("_sha").isNotNull(), turn).otherwise(F.col("turn"))).drop("_id", "_sha"))
         texts = texts.join(again, moved(texts)).drop("_id", "_sha").withColumn("turn", F.lit(turn))
-    groups = write_once(rows.groupBy(*keys).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-                        .where("group_size > 1"), "exact_copies/groups")
-    return (rows.join(groups, keys, "left")
+    groups = write_once(rows.groupBy(*keys).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("n"))
+                        .where("n > 1"), "exact_copies/groups")
+    return (_with_group(rows, groups, keys, large, "left")
             .select("doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"), "text_sha256")
+                    F.coalesce("n", F.lit(1)).cast("long").alias("group_size"), "text_sha256")
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("keep_id"))))
 
 

@@ -13,9 +13,11 @@
    that leader; all nodes within the bound join the leader's cluster. No link
    crosses clusters, and no pairs are written.
 5. *Verification.* Inside a cluster, intersections of the full shingle sets are
-   computed as products of 0/1 matrices, block against block, so that a large
-   cluster spreads over many tasks. Only a spanning forest of the verified
-   links leaves a task, for the union-find that labels the groups.
+   computed as products of 0/1 matrices. A large cluster is dealt into blocks, and
+   each is compared in itself and with the cluster's few delegates. That mostly
+   unites the cluster; only texts left outside its main group are then compared
+   with all the others. Only a spanning forest of the verified links leaves a
+   task, for the union-find that labels the groups.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import sorted_groups, sorted_runs, write_once
@@ -36,6 +38,8 @@ SLOTS, BANDS, ROWS = 128, 25, 5
 #: Share of a leader's slots that a member must have to follow it.
 FOLLOWS = 0.8
 BLOCK = 1024
+#: Texts of a large cluster, at most, that are compared with each of its blocks.
+DELEGATES = 8
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -199,9 +203,9 @@ def star_links(ids: np.ndarray, left: np.ndarray, right: np.ndarray, near: np.nd
 
 def _verify(shingles: Callable, percent: int):
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (_, one, two), rows in sorted_groups(batches, ["cluster", "one", "two"]):
-            ids, block = (np.array(rows.column(c).to_pylist()) for c in ("node", "block"))
-            left, right = np.flatnonzero(block == one), np.flatnonzero(block == two)
+        for _, rows in sorted_groups(batches, ["cluster", "one", "two"]):
+            ids, side = (np.array(rows.column(c).to_pylist()) for c in ("node", "side"))
+            left, right = np.flatnonzero(side & 1), np.flatnonzero(side & 2)
             if len(ids) < 2 or not len(left) or not len(right):
                 continue
             sets: list[np.ndarray] = []
@@ -232,18 +236,48 @@ def similar_groups(nodes: DataFrame, with_text: Callable[[DataFrame], DataFrame]
     members = in_band.join(shared, "band").join(nodes.select("node", "slots"), "node")
     ties = members.repartition("band").sortWithinPartitions("band").mapInArrow(_cluster(percent, slots), "node long, hub long")
     clusters = connected_components(with_hubs(ties), "node", "hub")
-    blocks = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    compared = (
-        clusters.join(blocks, "component")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("node", F.col("component").alias("cluster"), "block",
-                F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two")))
+    return _verified_groups(clusters.withColumnRenamed("component", "cluster"), with_text, _verify(shingles, percent))
+
+
+def _numbers(end: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), end - 1))
+
+
+def _verified_groups(clusters: DataFrame, with_text: Callable[[DataFrame], DataFrame], verify: Callable) -> DataFrame:
+    """``node, component`` of the linked nodes of ``clusters`` (``node, cluster``).
+
+    ``verify`` compares the rows of one ``cluster, one, two``: those of ``side`` 1 with
+    those of side 2, where 3 is both.
+    """
     keys = ["cluster", "one", "two"]
-    links = (with_text(compared)
-             .repartition(*keys).sortWithinPartitions(*keys)
-             .mapInArrow(_verify(shingles, percent), "node long, hub long"))
-    return connected_components(with_hubs(links), "node", "hub")
+
+    def links_of(compared: DataFrame) -> DataFrame:
+        return (with_text(compared.select("node", *keys, "side")).repartition(*keys).sortWithinPartitions(*keys)
+                .mapInArrow(verify, "node long, hub long"))
+
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    placed = write_once(clusters.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")), "near_copies/blocks")
+    large = placed.where("blocks > 1")
+    order = F.xxhash64("node", F.lit(1))
+    delegates = (large.groupBy("cluster", "blocks", F.pmod(order, F.lit(DELEGATES))).agg(F.min_by(F.struct("node", "block"), order).alias("of"))
+                 .select("cluster", "of.*", _numbers(F.col("blocks")).alias("one")).where("one != block"))
+    inside = placed.select("node", "cluster", F.col("block").alias("one")).unionByName(delegates.select("node", "cluster", "one"))
+    links = write_once(links_of(inside.withColumn("two", F.col("one")).withColumn("side", F.lit(3))), "near_copies/links")
+    groups = connected_components(with_hubs(links), "node", "hub")
+
+    parted = large.join(groups, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+    main = (parted.groupBy("cluster", "part").agg(F.count("*").alias("n"))
+            .groupBy("cluster").agg(F.max_by("part", F.struct("n", "part")).alias("main")))
+    outside = write_once(parted.join(main, "cluster").where("part != main").drop("part", "main"), "near_copies/outside")
+    if outside.isEmpty():
+        return groups
+    turns = outside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("turns"))
+    left = (outside.join(turns, "cluster").withColumn("one", F.pmod(F.xxhash64("node"), "turns"))
+            .withColumn("two", _numbers(F.col("blocks"))).withColumn("side", F.lit(1)))
+    right = (large.join(turns, "cluster").withColumn("one", _numbers(F.col("turns")))
+             .withColumn("two", F.col("block")).withColumn("side", F.lit(2)))
+    across = links_of(left.select("node", *keys, "side").unionByName(right.select("node", *keys, "side")))
+    return connected_components(with_hubs(links.unionByName(across)), "node", "hub")
 
 
 def near_copy_groups(documents: DataFrame, width: int = 3, percent: int = 85) -> DataFrame:

@@ -9,7 +9,9 @@ draw of the multivariate hypergeometric distribution, so every shard is an exact
 random sample of the mix and no block is given twice. Rows are shuffled inside
 their shard by a random key.
 
-Only per-block totals reach the driver: at most ``BLOCKS`` rows a source.
+Only totals reach the driver: a row for each source and ``BLOCKS`` rows for all
+blocks together. Half of these are shared equally among the sources and half by
+their documents, so that no block of a huge source is large.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.quality_rules import SPACE
 from tidemark.llm.tables import write_once
 
-BLOCKS = 256
+BLOCKS = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,12 @@ def split(counts: np.ndarray, shards: int, random: np.random.Generator) -> list[
     return split(left, half, random) + split(counts - left, shards - half, random)
 
 
+def _block_counts(rows: list[int]) -> list[int]:
+    """Blocks for each source, given its number of rows."""
+    total = sum(rows)
+    return [min(n, 1 + int(BLOCKS / 2 * (n / total + 1 / len(rows)))) for n in rows]
+
+
 def _order(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), "doc_id", "text")
 
@@ -110,10 +118,13 @@ def mixed_documents(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFram
     spark = documents.sparkSession
     bare = F.btrim("text", F.lit(SPACE))
     size = F.when(bare != "", F.size(F.split(bare, "[\\x20\\x09-\\x0D]+"))).otherwise(0).cast("long")
-    with_place = lambda df: (df.withColumn("_order", _order(recipe.seed))
-                             .withColumn("_block", F.pmod("_order", F.lit(BLOCKS)).cast("int")))
-    narrow = write_once(with_place(documents.withColumn("size", size)).select("source", "size", "_order", "_block"),
-                        "source_mix/sizes")
+    narrow = write_once(documents.withColumn("size", size).select("source", "size", _order(recipe.seed).alias("_order")), "source_mix/sizes")
+    held = narrow.groupBy("source").agg(F.count("*").alias("n")).collect()
+    dealt = dict(zip([r.source for r in held], _block_counts([r.n for r in held])))
+    by_source = spark.createDataFrame(list(dealt.items()), "_of string, _blocks int")
+    with_block = lambda df: (df.join(by_source, df["source"].eqNullSafe(F.col("_of")), "left")
+                             .withColumn("_block", F.pmod("_order", "_blocks").cast("int")).drop("_of", "_blocks"))
+    narrow = with_block(narrow)
     blocks = narrow.groupBy("source", F.col("_block").alias("block")).agg(F.sum("size").alias("size")).collect()
     draws, sources = _draws(blocks, recipe)
     draws = spark.createDataFrame(draws, "source string, _block int, pass int, shard int, cut long")
@@ -133,7 +144,7 @@ def mixed_documents(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFram
     sources = sources.withColumnRenamed("source", "_ss")
     taken = lambda d: (F.when(d["edge"].isNull() | (F.col("_order") < d["edge"]), F.col("size"))
                        .when(F.col("_order") == d["edge"], F.least(d["rest"], "size")).otherwise(0))
-    rows = with_place(documents.drop("source_size", "target", "taken", "draws").withColumn("size", size))
+    rows = with_block(documents.drop("source_size", "target", "taken", "draws").withColumn("size", size).withColumn("_order", _order(recipe.seed)))
     return (rows.join(plan, rows["source"].eqNullSafe(F.col("_ds")) & (rows["_block"] == F.col("_db")), "left")
             .join(sources, rows["source"].eqNullSafe(F.col("_ss")), "left")
             .withColumn("draws", F.filter(F.transform(
