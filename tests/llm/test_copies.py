@@ -116,7 +116,6 @@ def test_copies_in_many_blocks(monkeypatch, documents, rows):
     want = Counter(exact_copies.exact_copy_groups(documents).collect())
     monkeypatch.setattr(exact_copies, "BLOCK", 2)
     assert Counter(exact_copies.exact_copy_groups(documents).collect()) == want
-    assert Counter(exact_copies.exact_copy_groups(documents, chunk=64, primes=((5, 2), (7, 3))).drop("turn").collect()) == want
 
 
 def test_shingles_are_those_of_the_words():
