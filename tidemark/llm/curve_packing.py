@@ -124,7 +124,8 @@ def _in_ranges(placed: DataFrame, most: int, least: int) -> DataFrame:
                                    "_stretch long, _from double, _to double")
     part = F.pmod("tie", F.lit(1 << 20)) / (1 << 20)
     at = F.least(F.floor(F.col("_from") + part * (F.col("_to") - F.col("_from"))), F.lit(ranges - 1)).cast("int")
-    return (placed.withColumn("_stretch", stretch).join(F.broadcast(bounds), "_stretch")
+    # Each row has its stretch; an inner join would test the key for null first, and compute places twice for that.
+    return (placed.withColumn("_stretch", stretch).join(F.broadcast(bounds), "_stretch", "left")
             .repartitionById(ranges, at).sortWithinPartitions("place", "tie"))
 
 
