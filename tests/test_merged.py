@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from streaming_inputs import action, deliver, envelope_rows
+from tidemark.sources import topics
 from tidemark.sources.topics import bounded_topic_stream, stream_topic_folder
 from tidemark.streaming import merged
 from tidemark.streaming.actions import run_limited_counts
@@ -47,6 +48,17 @@ def test_files_stay_few(spark, scratch, partition_by):
     assert stored == {part.split("/")[0] for part in (*now.full, *now.small, *now.replaced)} and len(now.replaced) <= 5
 
 
+def test_backlog_batches_are_read_by_several_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(topics, "FILE_RECORDS", 100)
+    deliver(spark, envelope_rows([action(i % 4) for i in range(2000)]), f"{scratch}/dump", "all")
+    dump = spark.read.parquet(f"{scratch}/dump").drop("delivery")
+    sizes: list[dict] = []
+    run_limited_counts(bounded_topic_stream(dump, f"{scratch}/backlog", 500), f"{scratch}/out", f"{scratch}/ck", progress=sizes)
+    assert max(p["numInputRows"] for p in sizes) <= 500 and sum(p["numInputRows"] for p in sizes) == 2000
+    files = [spark.read.parquet(f).count() for f in glob.glob(f"{scratch}/backlog/*.parquet")]
+    assert max(files) <= 100
+
+
 def test_failed_merge_changes_nothing(spark, scratch, monkeypatch):
     table = MergedTable(spark, f"{scratch}/t", SCHEMA, full=100)
     for batch in range(3):
