@@ -48,6 +48,18 @@ def test_files_stay_few(spark, scratch, partition_by):
     assert stored == {part.split("/")[0] for part in (*now.full, *now.small, *now.replaced)} and len(now.replaced) <= 5
 
 
+def test_large_batches_are_written_once(spark, scratch):
+    """What fills files when it arrives is never merged again; the rest is."""
+    table = MergedTable(spark, f"{scratch}/t", SCHEMA, ["kind"], full=100)
+    for batch in range(2):
+        table.append(_numbers(spark, 200 * batch, 200 * batch + 200), batch)
+    arrived = table.version()
+    assert len(arrived.full) == len(arrived.small) == 2
+    table.merge()
+    assert table.version().full == arrived.full and len(table.version().small) == 1
+    assert sorted(r.n for r in table.read().collect()) == list(range(400))
+
+
 def test_backlog_batches_are_read_by_several_tasks(spark, scratch, monkeypatch):
     monkeypatch.setattr(topics, "FILE_RECORDS", 100)
     deliver(spark, envelope_rows([action(i % 4) for i in range(2000)]), f"{scratch}/dump", "all")

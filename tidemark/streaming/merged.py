@@ -5,13 +5,13 @@ Each change writes its parts first and then one small file, the *version*, that
 names all valid parts. Readers take the newest version, so they see a change
 whole or not at all, and a write that stopped midway is never seen.
 
-Every micro-batch is a part of its own. A merge rewrites those since the last
-merge. Where a partition (a topic's day, say) has ``FULL`` records or more, they
-go to files of ``FULL`` to twice as many that are never touched again; the few
-left over are merged again next time. So a record is rewritten until its file
-is full, however large the table grows. What a merge replaced is removed by the
-next one, which leaves readers that began before time to finish; parts of an
-earlier process stay in storage and are not read.
+Every micro-batch is a part of its own. Where it brings a partition (a topic's
+day, say) ``FULL`` records or more, they go to files of ``FULL`` to twice as many
+that are never touched again; fewer go to one small file. A merge treats all small
+files since the last merge in the same way. So a record is rewritten until its file
+is full, however large the table grows, and large batches are written once. What a
+merge replaced is removed by the next one, which leaves readers that began before
+time to finish; parts of an earlier process stay in storage and are not read.
 
 One stream writes a table at a time.
 """
@@ -54,14 +54,29 @@ class MergedTable:
             newest = None
         return newest or Row(number=-1, batch=-1, full=[], small=[], replaced=[])
 
-    def _write(self, rows: DataFrame) -> tuple[str, str]:
-        """Write a new part; its full files and its small ones."""
+    def _write(self, rows: DataFrame) -> tuple[list[str], list[str]]:
+        """Write a new part in as few files as ``full`` allows; its full files and its small ones, if any."""
+        names = [f"_in_{c}" for c in self.partition_by]
+        sizes = (rows.groupBy(*[F.col(c).alias(n) for c, n in zip(self.partition_by, names)]).agg(F.count("*").alias("_n"))
+                 .withColumn("_files", F.floor(F.col("_n") / self.full).cast("int")).where("_n > 0").persist())
+        kinds = {row.full for row in sizes.select((F.col("_files") > 0).alias("full")).distinct().collect()}
+        if not kinds:
+            return [], []
+        if names:
+            rows = rows.join(F.broadcast(sizes), [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(self.partition_by, names)])
+        else:
+            rows = rows.withColumn("_files", F.lit(sizes.first()["_files"]))
+        key = F.xxhash64(*[c for c in self.schema.names if c not in self.partition_by])
+        placed = (rows.withColumn(SLOT, F.pmod(key, F.greatest("_files", F.lit(1))).cast("int"))
+                  .select(*self.schema.names, SLOT, (F.col("_files") > 0).alias(IS_FULL))
+                  .repartition(*self.partition_by, SLOT))
         part = f"part={uuid.uuid4().hex}"
-        rows.write.partitionBy(IS_FULL, *self.partition_by, SLOT).parquet(made(f"{self.path}/parts/{part}"))
-        full, small = (f"{part}/{IS_FULL}={kind}" for kind in ("true", "false"))
-        for piece in (full, small):
+        placed.write.partitionBy(IS_FULL, *self.partition_by, SLOT).parquet(made(f"{self.path}/parts/{part}"))
+        sizes.unpersist()
+        pieces = {kind: f"{part}/{IS_FULL}={str(kind).lower()}" for kind in kinds}
+        for piece in pieces.values():
             made(f"{self.path}/parts/{piece}")
-        return full, small
+        return [piece for kind, piece in pieces.items() if kind], [piece for kind, piece in pieces.items() if not kind]
 
     def _commit(self, old: Row, batch: int, full: list[str], small: list[str], replaced: list[str]) -> None:
         number = old.number + 1
@@ -80,31 +95,18 @@ class MergedTable:
         """Add the rows of a micro-batch, unless they were added before."""
         now = self.version()
         if now.batch < batch:
-            marked = rows.select(*self.schema.names, F.lit(0).alias(SLOT), F.lit(False).alias(IS_FULL)).persist()
-            small = [] if marked.isEmpty() else [self._write(marked)[1]]
-            marked.unpersist()
-            self._commit(now, batch, now.full, [*now.small, *small], now.replaced)
+            held = rows.select(*self.schema.names).persist()
+            full, small = self._write(held)
+            held.unpersist()
+            self._commit(now, batch, [*now.full, *full], [*now.small, *small], now.replaced)
 
     def merge(self) -> None:
         """Rewrite the small parts as few files, and remove what the last merge replaced."""
         now = self.version()
         if len(now.small) < 2:
             return
-        rows = self._read(now.small)
-        names = [f"_in_{c}" for c in self.partition_by]
-        sizes = (rows.groupBy(*[F.col(c).alias(n) for c, n in zip(self.partition_by, names)]).agg(F.count("*").alias("_n"))
-                 .withColumn("_files", F.floor(F.col("_n") / self.full).cast("int")))
-        kinds = {row.full for row in sizes.select((F.col("_files") > 0).alias("full")).distinct().collect()}
-        if names:
-            rows = rows.join(sizes, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(self.partition_by, names)])
-        else:
-            rows = rows.withColumn("_files", F.lit(sizes.first()["_files"]))
-        key = F.xxhash64(*[c for c in self.schema.names if c not in self.partition_by])
-        placed = (rows.withColumn(SLOT, F.pmod(key, F.greatest("_files", F.lit(1))).cast("int"))
-                  .select(*self.schema.names, SLOT, (F.col("_files") > 0).alias(IS_FULL))
-                  .repartition(*self.partition_by, SLOT))
-        full, small = self._write(placed)
-        self._commit(now, now.batch, [*now.full, *[full] * (True in kinds)], [small] * (False in kinds), now.small)
+        full, small = self._write(self._read(now.small))
+        self._commit(now, now.batch, [*now.full, *full], small, now.small)
         remove(self.spark, [f"{self.path}/parts/{piece}" for piece in now.replaced])
 
     def read(self) -> DataFrame:
