@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import exact_copies, near_copies
+from tidemark.llm.tables import possibly_in
 from tidemark.llm.words import text_slices, shingle_hashes, word_hashes
 
 import pyarrow as pa
@@ -123,3 +125,12 @@ def test_shingles_are_those_of_the_words():
     for _, data, offsets in text_slices(pa.array(texts)):
         _, bounds = shingle_hashes(*word_hashes(data, offsets), 3)
     assert np.diff(bounds).tolist() == [len(s) for s in _sets(texts, 3)]
+
+
+def test_only_texts_with_a_partner_are_moved(spark):
+    """Few rows without a partner are left before the join, and none with one is lost."""
+    wide = spark.range(-5000, 5000).select(F.col("id").alias("node"), F.lit("text").alias("text"))
+    rows = spark.range(-5000, 5000, 10).select(F.col("id").alias("node"))
+    left = {r.node for r in possibly_in(wide, rows, "node").collect()}
+    assert left >= set(range(-5000, 5000, 10)) and len(left) < 1010
+    assert possibly_in(wide, rows.limit(0), "node").isEmpty()
