@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
+
+import numpy as np
 
 from tidemark.llm import fuzzy_lines
 
@@ -82,3 +85,29 @@ def test_rows_without_id_keep_their_own_lines(spark):
     left = fuzzy_lines.without_repeated_lines(table).collect()
     lines = [line for r in left for line in r.text.split("\n")]
     assert sorted(lines) == sorted([shared, *alone]) and {(r.removed, r.copy) for r in left} == {("x", "y")}
+
+
+def test_unlike_lines_leave_little_on_disk(spark):
+    """Intermediate tables hold places of lines, not signatures: less than half of what the texts take."""
+    texts = ["\n".join(_line(10_000 + 20 * i + j) for j in range(20)) for i in range(100)]
+    shared = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file://"))
+    size = lambda: sum(x.stat().st_size for x in shared.rglob("fuzzy_lines/**/*.parquet"))
+    before = size()
+    found = fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert not any(r.removed for r in found)
+    assert 0 < size() - before < sum(map(len, texts)) / 2
+
+
+def test_lines_of_a_crowded_bucket_stay_tied():
+    """Lines of one bucket that share enough marks are tied, also where a crowd stands behind one of them."""
+    chosen = np.random.default_rng(5)
+    bits = np.repeat(chosen.integers(0, 4, (3, fuzzy_lines.MARKS)), [700, 40, 40], axis=0)
+    changed = chosen.random(bits.shape) < np.repeat([0.1, 0.3, 0.5], [700, 40, 40])[:, None]
+    bits = np.where(changed, chosen.integers(0, 4, bits.shape), bits)
+    marks = (bits.reshape(len(bits), -1, 16) << np.arange(0, 32, 2)).sum(axis=2).astype(np.uint32)
+    keys, nodes = np.repeat([7, 8, 7], [700, 40, 40]), chosen.permutation(len(bits))
+    ends, labels = fuzzy_lines.stars(*fuzzy_lines.bucket_links(keys, nodes, marks, 30))
+    label = dict(zip(ends.tolist(), labels.tolist()))
+    near = ((bits[:, None] == bits[None]).sum(axis=2) >= 30) & (keys[:, None] == keys[None])
+    pairs = [(nodes[a], nodes[b]) for a, b in np.argwhere(near) if a < b]
+    assert len(pairs) > 100_000 and all(label[a] == label[b] for a, b in pairs)
